@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Java patterns; \z anchors at the very end, so a trailing newline does not match.
 # A decimal number as it appears in a position: optional sign, digits and an
 # optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A price once the currency symbol and thousands separators are gone.
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 # A posting time: local date and time followed by Z, +HH:MM or +HHMM.
-POSTED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:?[0-9]{2})$"
+POSTED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
