@@ -59,3 +59,12 @@ def weekday_domain(domain: DataFrame) -> DataFrame:
 def region_aliases(domain: DataFrame) -> DataFrame:
     """(region, alias_of) pairs: a region reported under another code."""
     return domain.where(F.col("alias_of").isNotNull()).select("region", "alias_of")
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and read it back, cutting its lineage.
+
+    Used between the rounds of iterative jobs; ``folder`` must not exist yet.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
