@@ -46,11 +46,25 @@ def listing_count(listings: DataFrame) -> DataFrame:
     return listings.agg(F.count(F.lit(1)).alias("n"))
 
 
+def region_counts(listings: DataFrame) -> DataFrame:
+    """Listings per region as stored: (region, posts)."""
+    return listings.groupBy("region").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def posts_from_counts(counts: DataFrame, domain: DataFrame) -> DataFrame:
+    """The map's posts per region from per-region counts as stored.
+
+    Regions are aliased first (``ca-yk`` counts as ``ca-yt``), every map region
+    appears, with zero when empty, and regions outside the domain are kept.
+    """
+    aliased = alias_region(counts.select("region", "posts"), region_aliases(domain))
+    summed = aliased.groupBy("region").agg(F.sum("posts").cast("bigint").alias("posts"))
+    return zero_fill(summed, map_domain(domain), "region", ["posts"])
+
+
 def posts_by_region(listings: DataFrame, domain: DataFrame) -> DataFrame:
     """Listings per region, aliased first; every map region shown, zero when empty."""
-    aliased = alias_region(listings.select("region"), region_aliases(domain))
-    counts = aliased.groupBy("region").agg(F.count(F.lit(1)).alias("posts"))
-    return zero_fill(counts, map_domain(domain), "region", ["posts"])
+    return posts_from_counts(region_counts(listings.select("region")), domain)
 
 
 def avg_price_by_region(listings: DataFrame, domain: DataFrame,

@@ -68,3 +68,23 @@ def publish(df: DataFrame, root: str, version: int) -> str:
     target = f"{root.rstrip('/')}/version={version:012d}.{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(target)
     return target
+
+
+def read_all(spark: SparkSession, root: str, schema: StructType | None = None,
+             before: int | None = None) -> DataFrame | None:
+    """Every finished version under ``root`` as one table (an append-only log).
+
+    Each version counts once however many attempts finished, so a repeated
+    micro-batch never doubles its rows.
+    """
+    found = [p for v, p in sorted(versions(spark, root).items()) if before is None or v < before]
+    if not found:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*found)
+
+
+def read_version_of(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Read one published folder (as returned by :func:`publish`)."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(folder)
