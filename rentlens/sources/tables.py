@@ -67,4 +67,4 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     Used between the rounds of iterative jobs; ``folder`` must not exist yet.
     """
     df.write.mode("errorifexists").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -22,18 +22,23 @@ row it replaces, so the store is never rescanned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.operators import normalize as N
 from rentlens.operators.reports import posts_from_counts, region_counts
 from rentlens.operators.upsert import latest_per_key
-from rentlens.schema import LINE_SCHEMA, LISTING_COLUMNS
+from rentlens.schema import LINE_SCHEMA, LISTING_COLUMNS, LISTING_SCHEMA
 from rentlens.sources import versioned
 
 PROVENANCE = ["_file_name", "_line_no"]
 STORE_COLUMNS = LISTING_COLUMNS + PROVENANCE
+STORE_SCHEMA = T.StructType(LISTING_SCHEMA.fields + [T.StructField("_file_name", T.StringType()),
+                                                     T.StructField("_line_no", T.LongType())])
+COUNTS_SCHEMA = T.StructType([T.StructField("region", T.StringType()), T.StructField("posts", T.LongType())])
 
 
 def _with_provenance(store: DataFrame) -> DataFrame:
@@ -45,15 +50,16 @@ def _with_provenance(store: DataFrame) -> DataFrame:
     return out.select(*STORE_COLUMNS)
 
 
-def _order(prefix: str = "") -> F.Column:
+def _order(prefix: str = "") -> Column:
     return F.struct(F.col(f"{prefix}posted"), F.col(f"{prefix}_file_name"), F.col(f"{prefix}_line_no"))
 
 
-def merge_lines(store: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new store, rejected lines, region deltas) for one batch of landed lines.
+def merge_lines(store: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(new store, rejected lines, region deltas, decided batch rows) for one batch.
 
     ``store`` may carry provenance columns; rows without them count as oldest
-    at equal ``posted``.
+    at equal ``posted``.  The decided batch rows are persisted, since the other
+    three outputs read them; the caller unpersists them when done.
     """
     valid, rejects = N.split_valid_rejects(lines)
     batch = latest_per_key(valid.withColumn("_file_name", F.col("file_name"))
@@ -63,7 +69,8 @@ def merge_lines(store: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     old = current.select("postingid", F.col("region").alias("_old_region"),
                          _order().alias("_old_order"))
     incoming = batch.withColumn("_new_order", _order())
-    decided = incoming.join(old, "postingid", "left")
+    # The decided batch rows are small and feed three outputs; keep them.
+    decided = incoming.join(old, "postingid", "left").persist(StorageLevel.MEMORY_AND_DISK)
     wins = decided.where(F.col("_old_order").isNull() | (F.col("_new_order") > F.col("_old_order")))
     replaced_keys = wins.where(F.col("_old_order").isNotNull()).select("postingid")
     kept = current.join(replaced_keys, "postingid", "left_anti")
@@ -72,7 +79,7 @@ def merge_lines(store: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     minus = wins.where(F.col("_old_order").isNotNull()).select(F.col("_old_region").alias("region"),
                                                                F.lit(-1).alias("d"))
     deltas = plus.unionByName(minus).groupBy("region").agg(F.sum("d").cast("bigint").alias("delta"))
-    return new_store, rejects, deltas
+    return new_store, rejects, deltas, decided
 
 
 class ListingIngest:
@@ -93,12 +100,12 @@ class ListingIngest:
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        store = versioned.read_latest(self.spark, self.store_root, before=version)
-        counts = versioned.read_latest(self.spark, self.counts_root, before=version)
+        store = versioned.read_latest(self.spark, self.store_root, STORE_SCHEMA, before=version)
+        counts = versioned.read_latest(self.spark, self.counts_root, COUNTS_SCHEMA, before=version)
         if store is None:
             store = self.initial_store
             counts = region_counts(self.initial_store.select("region"))
-        new_store, rejects, deltas = merge_lines(store, lines.select(*LINE_SCHEMA.fieldNames()))
+        new_store, rejects, deltas, decided = merge_lines(store, lines.select(*LINE_SCHEMA.fieldNames()))
         new_counts = (counts.select("region", F.col("posts").alias("delta"))
                       .unionByName(deltas).groupBy("region")
                       .agg(F.sum("delta").cast("bigint").alias("posts"))
@@ -106,6 +113,7 @@ class ListingIngest:
         versioned.publish(rejects.select("file_name", "line_no", "reason", "line"), self.rejects_root, version)
         versioned.publish(new_counts, self.counts_root, version)
         versioned.publish(new_store, self.store_root, version)
+        decided.unpersist()
 
 
 def start_listing_stream(spark: SparkSession, landing_dir: str, initial_store: DataFrame,
@@ -129,14 +137,14 @@ def start_listing_stream(spark: SparkSession, landing_dir: str, initial_store: D
 
 def current_store(spark: SparkSession, output_root: str, initial_store: DataFrame) -> DataFrame:
     """The newest published store (13 listing columns), or the initial store."""
-    store = versioned.read_latest(spark, f"{output_root.rstrip('/')}/listings")
+    store = versioned.read_latest(spark, f"{output_root.rstrip('/')}/listings", STORE_SCHEMA)
     return (store if store is not None else initial_store).select(*LISTING_COLUMNS)
 
 
 def current_region_posts(spark: SparkSession, output_root: str, initial_store: DataFrame,
                          domain: DataFrame) -> DataFrame:
     """The map's posts per region after the newest batch."""
-    counts = versioned.read_latest(spark, f"{output_root.rstrip('/')}/region_counts")
+    counts = versioned.read_latest(spark, f"{output_root.rstrip('/')}/region_counts", COUNTS_SCHEMA)
     if counts is None:
         counts = region_counts(initial_store.select("region"))
     return posts_from_counts(counts, domain)
