@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions import (
-    POSTED_PATTERN,
     lower_keys,
     parse_posted,
     parse_price,
@@ -20,6 +19,7 @@ from rentlens.functions import (
     split_position,
 )
 from rentlens.schema import LISTING_COLUMNS, RAW_FIELDS, RAW_SCHEMA
+from rentlens.sources.tables import spread
 
 # Reasons a landed record is rejected, in the order they are checked.
 REJECT_REASONS = ["malformed", "no_id", "bad_position", "no_city", "no_region",
@@ -34,11 +34,15 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     the rest of the record is kept.  Other input columns are carried along.
     """
     line = F.col(line_col)
-    is_object = F.json_object_keys(line).isNotNull()
-    parsed = F.from_json(line, RAW_SCHEMA)
     keep = [c for c in lines.columns if c != line_col]
-    fields = [F.when(is_object, parsed[name]).alias(name) for name in RAW_FIELDS]
-    return lines.select(*keep, (~is_object).alias("corrupt"), *fields)
+    parsed = spread(lines).select(*keep, F.json_object_keys(line).isNotNull().alias("_object"),
+                                  F.from_json(line, RAW_SCHEMA).alias("_record"))
+    obj, rec = F.col("_object"), F.col("_record")
+    fields = F.struct((~obj).alias("corrupt"), *[F.when(obj, rec[name]).alias(name) for name in RAW_FIELDS])
+    # The fields come out of a generator, so later filters on them stay above
+    # it instead of being pushed into the scan, which would parse each line
+    # once per field they mention.
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -79,19 +83,25 @@ def parse_posted_column(parsed: DataFrame, keys: list[str] | None = None) -> Dat
     return records(parsed).select(*keys, parse_posted("posted").alias("posted"))
 
 
-def reject_reason(corrupt: Column | None = None) -> Column:
-    """The first reason a parsed record cannot become a listing, or null."""
-    lat, _ = split_position("position")
+def _typed(parsed: DataFrame) -> DataFrame:
+    """Parsed records with the typed values every later step shares, computed once."""
+    lat, lon = split_position("position")
+    return parsed.select("*", lat.alias("_latitude"), lon.alias("_longitude"),
+                         parse_posted("posted").alias("_posted"), parse_price("price").alias("_price"),
+                         price_is_valid("price").alias("_price_ok"))
+
+
+def reject_reason() -> Column:
+    """The first reason a typed record (see :func:`classify`) cannot become a listing, or null."""
     checks = [
-        (corrupt if corrupt is not None else F.col("corrupt"), "malformed"),
+        (F.col("corrupt"), "malformed"),
         (F.col("postingid").isNull() | (F.col("postingid") == ""), "no_id"),
-        (lat.isNull(), "bad_position"),
+        (F.col("_latitude").isNull(), "bad_position"),
         (F.col("city").isNull(), "no_city"),
         (F.col("region").isNull(), "no_region"),
-        (~F.coalesce(F.col("posted").rlike(POSTED_PATTERN), F.lit(False))
-         | parse_posted("posted").isNull(), "bad_posted"),
+        (F.col("_posted").isNull(), "bad_posted"),
         (F.col("labels").isNull(), "no_labels"),
-        (~price_is_valid("price"), "bad_price"),
+        (~F.col("_price_ok"), "bad_price"),
     ]
     expr = None
     for cond, reason in checks:
@@ -100,11 +110,10 @@ def reject_reason(corrupt: Column | None = None) -> Column:
 
 
 def listing_columns() -> list[Column]:
-    """The 13 typed listing columns computed from a parsed raw record."""
-    lat, lon = split_position("position")
+    """The 13 typed listing columns of a typed record (see :func:`classify`)."""
     exprs = {
         "postingid": F.col("postingid"),
-        "posted": parse_posted("posted"),
+        "posted": F.col("_posted"),
         "region": F.lower("region"),
         "image": F.col("image"),
         "url": F.col("url"),
@@ -112,17 +121,17 @@ def listing_columns() -> list[Column]:
         "beds": F.col("beds"),
         "baths": F.col("baths"),
         "city": F.lower("city"),
-        "latitude": lat,
-        "longitude": lon,
+        "latitude": F.col("_latitude"),
+        "longitude": F.col("_longitude"),
         "title": F.col("title"),
-        "price": parse_price("price"),
+        "price": F.col("_price"),
     }
     return [exprs[c].alias(c) for c in LISTING_COLUMNS]
 
 
 def classify(parsed: DataFrame) -> DataFrame:
-    """Parsed rows with a ``reason`` column, null for rows that are valid."""
-    return parsed.withColumn("reason", reject_reason())
+    """Parsed rows with their typed values and ``reason``, null for rows that are valid."""
+    return _typed(parsed).withColumn("reason", reject_reason())
 
 
 def normalize_listings(parsed: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -145,16 +154,29 @@ def listing_rejects(lines: DataFrame, line_col: str = "line",
             .select(*keys, "reason", F.col("_line").alias(line_col)))
 
 
+def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Landed lines parsed, typed and classified, with the line text kept as ``_line``."""
+    return classify(parse_json_lines(lines.withColumn("_line", F.col(line_col)), line_col=line_col))
+
+
+def valid_rows(classified: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Typed listing rows of the valid classified records."""
+    keys = keys if keys is not None else ["file_name", "line_no"]
+    return classified.where(F.col("reason").isNull()).select(*keys, *listing_columns())
+
+
+def reject_rows(classified: DataFrame, keys: list[str] | None = None, line_col: str = "line") -> DataFrame:
+    """Rejected classified lines: keys, reason and the line text."""
+    keys = keys if keys is not None else ["file_name", "line_no"]
+    return (classified.where(F.col("reason").isNotNull())
+            .select(*keys, "reason", F.col("_line").alias(line_col)))
+
+
 def split_valid_rejects(lines: DataFrame, line_col: str = "line",
                         keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(valid listing rows, rejected lines) of one batch of landed lines."""
-    keys = keys if keys is not None else ["file_name", "line_no"]
-    parsed = parse_json_lines(lines.withColumn("_line", F.col(line_col)), line_col=line_col)
-    classified = classify(parsed)
-    valid = classified.where(F.col("reason").isNull()).select(*keys, *listing_columns())
-    rejects = (classified.where(F.col("reason").isNotNull())
-               .select(*keys, "reason", F.col("_line").alias(line_col)))
-    return valid, rejects
+    classified = classify_lines(lines, line_col)
+    return valid_rows(classified, keys), reject_rows(classified, keys, line_col)
 
 
 def alias_region(df: DataFrame, aliases: DataFrame | dict[str, str] | None = None,

@@ -10,6 +10,7 @@ nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,16 +47,20 @@ def load_listings_job(spark: SparkSession, lines_path: str, output_root: str) ->
     on the same lines publishes an identical version.  Returns the new version.
     """
     lines = spark.read.schema(LINE_SCHEMA).parquet(lines_path)
-    listings, rejects = load_lines(lines)
-    store_root = f"{output_root.rstrip('/')}/listings"
-    current = versioned.latest_version(spark, store_root)
-    if current is not None:
-        base = spark.read.schema(LISTING_SCHEMA).parquet(current[1])
-        listings = merge_into_store(base, listings)
-    version = 1 if current is None else current[0] + 1
-    rejects_root = f"{output_root.rstrip('/')}/rejects"
-    versioned.publish(rejects.select("file_name", "line_no", "reason", "line"), rejects_root, version)
-    target = versioned.publish(listings.select(*LISTING_COLUMNS), store_root, version)
+    # Both outputs read the classified lines; parse each line once for both.
+    classified = N.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        listings = dedupe_batch(N.valid_rows(classified))
+        store_root = f"{output_root.rstrip('/')}/listings"
+        current = versioned.latest_version(spark, store_root)
+        if current is not None:
+            base = spark.read.schema(LISTING_SCHEMA).parquet(current[1])
+            listings = merge_into_store(base, listings)
+        version = 1 if current is None else current[0] + 1
+        versioned.publish(N.reject_rows(classified), f"{output_root.rstrip('/')}/rejects", version)
+        target = versioned.publish(listings.select(*LISTING_COLUMNS), store_root, version)
+    finally:
+        classified.unpersist()
     return spark.read.schema(LISTING_SCHEMA).parquet(target)
 
 
@@ -67,11 +72,14 @@ def upsert_listings_job(spark: SparkSession, store: DataFrame, lines: DataFrame,
     ``version`` under ``<output_root>/listings`` and the batch's rejects go to
     ``<output_root>/rejects``.
     """
-    batch, rejects = load_lines(lines)
-    merged = merge_into_store(store, batch)
-    root = output_root.rstrip("/")
-    versioned.publish(rejects.select("file_name", "line_no", "reason", "line"), f"{root}/rejects", version)
-    target = versioned.publish(merged.select(*LISTING_COLUMNS), f"{root}/listings", version)
+    classified = N.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged = merge_into_store(store, dedupe_batch(N.valid_rows(classified)))
+        root = output_root.rstrip("/")
+        versioned.publish(N.reject_rows(classified), f"{root}/rejects", version)
+        target = versioned.publish(merged.select(*LISTING_COLUMNS), f"{root}/listings", version)
+    finally:
+        classified.unpersist()
     return spark.read.schema(LISTING_SCHEMA).parquet(target)
 
 

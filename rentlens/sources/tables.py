@@ -68,3 +68,17 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split over at least as many partitions as the cluster has cores.
+
+    CPU-heavy per-row steps (JSON and HTML parsing) run one task per input
+    partition.  A large input already has many; a few big files (or one
+    micro-batch of them) may have fewer partitions than cores, and then the
+    rows are spread round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
