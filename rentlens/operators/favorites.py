@@ -81,16 +81,17 @@ def late_toggles(events: DataFrame, slice_width: int = SEQ_SLICE) -> DataFrame:
             .select("seq", "userid", "ts", "ingested_at", "ahead_ts"))
 
 
-def replay_favorites(events: DataFrame, listings: DataFrame) -> DataFrame:
+def replay_favorites(events: DataFrame, listings: DataFrame, valid: DataFrame | None = None) -> DataFrame:
     """Each user's favourite set after replaying their valid toggles in (ts, seq) order.
 
     Empty set: the posting is added; same city as the set: membership flips;
     other city: the set becomes that posting alone.  Computed as: the user's
     last city is the city of their newest toggle; the run starts after the
     newest toggle in any other city; postings toggled an odd number of times
-    in the run are the set.
+    in the run are the set.  ``valid`` may pass :func:`valid_toggles` already
+    computed (for example persisted), since the closed form reads it twice.
     """
-    valid = valid_toggles(events, listings).withColumn("_k", _order_key())
+    valid = (valid if valid is not None else valid_toggles(events, listings)).withColumn("_k", _order_key())
     per_city = valid.groupBy("userid", "city").agg(F.max("_k").alias("_city_last"))
     per_user = per_city.groupBy("userid").agg(
         F.max_by("city", "_city_last").alias("_last_city"),

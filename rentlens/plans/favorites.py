@@ -7,6 +7,7 @@ The ``*_SQL`` constants state the same results in plain SQL.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +37,14 @@ def late_toggles(spark: SparkSession, base_dir: str) -> DataFrame:
 def replay_favorites_job(spark: SparkSession, events: DataFrame, listings: DataFrame,
                          output_root: str, version: int = 1) -> DataFrame:
     """Rebuild every favourite set, publish it and its rejected toggles, return the sets."""
-    sets = fav.replay_favorites(events, listings)
-    root = output_root.rstrip("/")
-    versioned.publish(fav.toggle_rejects(events, listings), f"{root}/toggle_rejects", version)
-    target = versioned.publish(sets, f"{root}/favorites", version)
+    valid = fav.valid_toggles(events, listings).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sets = fav.replay_favorites(events, listings, valid)
+        root = output_root.rstrip("/")
+        versioned.publish(fav.toggle_rejects(events, listings), f"{root}/toggle_rejects", version)
+        target = versioned.publish(sets, f"{root}/favorites", version)
+    finally:
+        valid.unpersist()
     return spark.read.parquet(target)
 
 

@@ -22,11 +22,12 @@ lose nor double an effect.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentlens.operators.favorites import replay_favorites, toggle_rejects
+from rentlens.operators.favorites import replay_favorites, toggle_rejects, valid_toggles
 from rentlens.schema import FAVORITE_SCHEMA, TOGGLE_SCHEMA
 from rentlens.sources import versioned
 
@@ -92,13 +93,17 @@ class FavoritesUpdate:
         history = versioned.read_all(self.spark, self.requests_root, TOGGLE_SCHEMA, before=version + 1)
         touched = new_requests.select("userid").distinct()
         their_requests = history.join(touched, "userid", "left_semi")
-        recomputed = replay_favorites(their_requests, self.listings)
-        previous = versioned.read_latest(self.spark, self.favorites_root, FAVORITE_SCHEMA, before=version)
-        if previous is None:
-            current = recomputed
-        else:
-            current = previous.join(touched, "userid", "left_anti").unionByName(recomputed)
-        versioned.publish(current.select("userid", "postingid"), self.favorites_root, version)
+        valid = valid_toggles(their_requests, self.listings).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            recomputed = replay_favorites(their_requests, self.listings, valid)
+            previous = versioned.read_latest(self.spark, self.favorites_root, FAVORITE_SCHEMA, before=version)
+            if previous is None:
+                current = recomputed
+            else:
+                current = previous.join(touched, "userid", "left_anti").unionByName(recomputed)
+            versioned.publish(current.select("userid", "postingid"), self.favorites_root, version)
+        finally:
+            valid.unpersist()
 
 
 def start_favorites_stream(spark: SparkSession, landing_dir: str, listings: DataFrame,
