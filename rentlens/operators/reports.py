@@ -132,10 +132,20 @@ def median_rent_pivot(listings: DataFrame, cities: list[str] | None = None,
     return city_list.join(wide, "city", "left").select("city", *names)
 
 
+def share_pct(n: Column, total: Column) -> Column:
+    """``100 n / total`` rounded half up to 2 places, computed exactly in decimals.
+
+    The quotient is rounded from its exact decimal value (1/32 gives 3.13), so
+    a share that ends in 5 at the third place always rounds up.
+    """
+    exact = (n.cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)")) / total.cast("decimal(20,0)")
+    return F.when(total > 0, F.round(exact, 2).cast("double"))
+
+
 def _share_rows(counts: DataFrame, categories: list[str]) -> DataFrame:
     """Unpivot one row of category counts into (category, n, pct)."""
     long = counts.unpivot("total", categories, "category", "n")
-    pct = F.when(F.col("total") > 0, round_half_up(F.lit(100.0) * F.col("n") / F.col("total")))
+    pct = share_pct(F.col("n"), F.col("total"))
     return long.select("category", F.col("n").cast("bigint").alias("n"), pct.alias("pct"))
 
 

@@ -76,8 +76,8 @@ def filter_city(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filter_city_beds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Two-bedroom listings of the default browse city."""
-    return filters.filter_city_beds(listing_store(spark, base_dir), None, 2.0)
+    """Listings of the default browse city, any bedroom count (no count given)."""
+    return filters.filter_city_beds(listing_store(spark, base_dir), None, None)
 
 
 def filter_price_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ c AS (
   UNION ALL SELECT 'none', count(*) FILTER (WHERE NOT cats AND NOT dogs) FROM f),
 t AS (SELECT count(*) AS total FROM listing_store)
 SELECT category, n,
-       CASE WHEN total > 0 THEN floor(100.0 * n / total * 100 + 0.5) / 100 END AS pct
+       CASE WHEN total > 0 THEN ((20000 * n + total) // (2 * total)) / 100.0 END AS pct
 FROM c, t
 """
 
@@ -183,7 +183,7 @@ c AS (
   UNION ALL SELECT 'none', count(*) FILTER (WHERE NOT w) FROM f),
 t AS (SELECT count(*) AS total FROM listing_store)
 SELECT category, n,
-       CASE WHEN total > 0 THEN floor(100.0 * n / total * 100 + 0.5) / 100 END AS pct
+       CASE WHEN total > 0 THEN ((20000 * n + total) // (2 * total)) / 100.0 END AS pct
 FROM c, t
 """
 
@@ -228,7 +228,7 @@ GROUP BY d.region, d.weekday_pos
 
 FILTER_CITY_SQL = "SELECT * FROM listing_store WHERE city = 'surrey'"
 
-FILTER_CITY_BEDS_SQL = "SELECT * FROM listing_store WHERE city = 'surrey' AND beds = 2"
+FILTER_CITY_BEDS_SQL = "SELECT * FROM listing_store WHERE city = 'surrey'"
 
 FILTER_PRICE_BAND_SQL = "SELECT postingid, price FROM listing_store WHERE price > 0 AND price <= 5000"
 

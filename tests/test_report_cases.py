@@ -112,3 +112,12 @@ def test_city_argument_rules(spark):
     assert filters.filter_city(listings, "montreal").count() == 0
     assert filters.filter_city_beds(listings, "surrey", 2).count() == 1
     assert filters.filter_city_beds(listings, "surrey", 3).count() == 0
+
+
+def test_share_tie_rounds_up_even_when_inexact_in_binary(spark):
+    # 201 of 20000 is exactly 1.005 percent; a double would round it down.
+    from pyspark.sql import functions as F
+    listings = spark.range(20000).select(
+        F.when(F.col("id") < 201, F.array(F.lit("wheelchair accessible"))).alias("labels"))
+    got = {r.category: r.pct for r in reports.wheelchair_share(listings).collect()}
+    assert got == {"wheelchair": 1.01, "none": 98.99}
