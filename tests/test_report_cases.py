@@ -120,4 +120,4 @@ def test_share_tie_rounds_up_even_when_inexact_in_binary(spark):
     listings = spark.range(20000).select(
         F.when(F.col("id") < 201, F.array(F.lit("wheelchair accessible"))).alias("labels"))
     got = {r.category: r.pct for r in reports.wheelchair_share(listings).collect()}
-    assert got == {"wheelchair": 1.01, "none": 98.99}
+    assert got == {"wheelchair": 1.01, "none": 99.0}
