@@ -144,3 +144,27 @@ def test_roundtrip_keeps_values(spark, scratch):
     assert_same_rows(back.collect(), src.collect(), rel=0, abs_=0)
     assert spark.catalog.tableExists("roundtrip_test")
     assert back.filter(F.col("labels").isNull()).count() == src.filter(F.col("labels").isNull()).count()
+
+
+def test_landed_text_files_read_with_line_numbers(spark, scratch):
+    import os
+    # Two made-up landed files; the second has a blank and a truncated line.
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/a.jsonl", "w") as f:
+        f.write(RECORD + "\n" + RECORD.replace("7000000001", "7000000002") + "\n")
+    with open(f"{scratch}/landing/b.jsonl", "w") as f:
+        f.write("\n" + RECORD[:50] + "\n" + RECORD.replace("7000000001", "7000000003") + "\n")
+    from rentlens.sources.jsonl import read_landed_lines
+    lines = read_landed_lines(spark, f"{scratch}/landing")
+    rows = sorted((os.path.basename(r.file_name), r.line_no) for r in lines.collect())
+    assert rows == [("a.jsonl", 1), ("a.jsonl", 2), ("b.jsonl", 1), ("b.jsonl", 2), ("b.jsonl", 3)]
+    valid, rejects = N.split_valid_rejects(lines)
+    assert sorted(r.postingid for r in valid.collect()) == ["7000000001", "7000000002", "7000000003"]
+    assert sorted((os.path.basename(r.file_name), r.line_no, r.reason) for r in rejects.collect()) == [
+        ("b.jsonl", 1, "malformed"), ("b.jsonl", 2, "malformed")]
+
+
+def test_command_line_runs_a_job(spark, scratch):
+    from rentlens.__main__ import main
+    main(["market.pet_share", data_dir("sf0.001"), f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() == 4
