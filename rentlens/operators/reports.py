@@ -227,3 +227,44 @@ def weekday_matrix(listings: DataFrame, domain: DataFrame, zone: str = "UTC") ->
     return rows.select("region", F.col("pos").cast("int").alias("pos"),
                        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
                          for n in WEEKDAY_NAMES])
+
+
+# Width, in dollars, of the rent histogram's buckets.
+HISTOGRAM_WIDTH = 250.0
+
+
+def price_histogram(listings: DataFrame, width: float = HISTOGRAM_WIDTH,
+                    band: tuple[float, float] = PRICE_BAND) -> DataFrame:
+    """In-band rents per region as stored, counted in buckets ``(lo, lo + width]``.
+
+    Buckets are closed on the right like the band itself, so a rent of exactly
+    5000 falls in the last bucket below the band's top.  Empty buckets are not
+    listed.
+    """
+    in_band = filter_price_band(listings.select("region", "price"), *band)
+    bucket = (F.ceil(F.col("price") / F.lit(width)) - 1).cast("bigint")
+    counts = in_band.groupBy("region", bucket.alias("_b")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("region", (F.col("_b") * F.lit(width)).alias("lo"),
+                         ((F.col("_b") + 1) * F.lit(width)).alias("hi"), "n")
+
+
+def price_changes(records: DataFrame) -> DataFrame:
+    """Postings landed more than once: how often, and their first and last rent.
+
+    ``records`` are valid normalized records with ``file_name`` and
+    ``line_no``; they are ordered by ``(posted, file_name, line_no)``.  One row
+    per posting id with at least two records: ``records``, ``prices`` (distinct
+    non-null prices), the first and last posting time and rent, and
+    ``change``, the last rent minus the first.
+    """
+    order = F.struct("posted", "file_name", "line_no")
+    per_post = records.groupBy("postingid").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("price").alias("prices"),
+        F.min_by(F.struct("posted", "price"), order).alias("_first"),
+        F.max_by(F.struct("posted", "price"), order).alias("_last"))
+    return (per_post.where(F.col("records") > 1)
+            .select("postingid", "records", "prices",
+                    F.col("_first.posted").alias("first_posted"), F.col("_first.price").alias("first_price"),
+                    F.col("_last.posted").alias("last_posted"), F.col("_last.price").alias("last_price"),
+                    (F.col("_last.price") - F.col("_first.price")).alias("change")))

@@ -278,3 +278,16 @@ WHERE b.postingid IS NULL OR b.posted < s.posted
 """
 
 TABLE_ROUNDTRIP_SQL = "SELECT * FROM listing_store"
+
+PRICE_CHANGES_SQL = PARSED_LINES_SQL + """,
+v AS (
+  SELECT file_name, line_no, postingid, posted_ts AS posted, price_num AS price FROM c WHERE reason IS NULL),
+g AS (
+  SELECT postingid, count(*) AS records, count(DISTINCT price) AS prices,
+         arg_min({'posted': posted, 'price': price}, (posted, file_name, line_no)) AS f,
+         arg_max({'posted': posted, 'price': price}, (posted, file_name, line_no)) AS l
+  FROM v GROUP BY postingid)
+SELECT postingid, records, prices, f.posted AS first_posted, f.price AS first_price,
+       l.posted AS last_posted, l.price AS last_price, l.price - f.price AS change
+FROM g WHERE records > 1
+"""

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.operators import filters, reports
-from rentlens.operators.normalize import alias_region
-from rentlens.sources.tables import listing_store, region_aliases, region_domain
+from rentlens.operators.normalize import alias_region, normalize_listings, parse_json_lines
+from rentlens.sources.tables import listing_store, posting_lines, region_aliases, region_domain
 
 
 def listing_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,6 +70,15 @@ def weekday_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.weekday_matrix(listing_store(spark, base_dir), region_domain(spark, base_dir))
 
 
+def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.price_histogram(listing_store(spark, base_dir))
+
+
+def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Re-crawled postings in the landed lines and how their rent moved."""
+    return reports.price_changes(normalize_listings(parse_json_lines(posting_lines(spark, base_dir))))
+
+
 def filter_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings of the default browse city."""
     return filters.filter_city(listing_store(spark, base_dir), None)
@@ -244,3 +253,10 @@ WHERE coalesce(list_contains(labels, 'cats are ok - purrr'), false)
 """
 
 FILTER_KNOWN_BEDS_SQL = "SELECT postingid, city, beds FROM listing_store WHERE beds IS NOT NULL"
+
+PRICE_HISTOGRAM_SQL = """
+SELECT region, CAST((ceil(price / 250.0) - 1) * 250 AS DOUBLE) AS lo,
+       CAST(ceil(price / 250.0) * 250 AS DOUBLE) AS hi, count(*) AS n
+FROM listing_store WHERE price > 0 AND price <= 5000
+GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rentlens.plans import market
+from rentlens.plans import load, market
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -25,6 +25,8 @@ CASES = [
     (market.filter_cities, market.FILTER_CITIES_SQL),
     (market.filter_labels, market.FILTER_LABELS_SQL),
     (market.filter_known_beds, market.FILTER_KNOWN_BEDS_SQL),
+    (market.price_histogram, market.PRICE_HISTOGRAM_SQL),
+    (market.price_changes, load.PRICE_CHANGES_SQL),
 ]
 
 
