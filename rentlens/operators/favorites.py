@@ -81,6 +81,41 @@ def late_toggles(events: DataFrame, slice_width: int = SEQ_SLICE) -> DataFrame:
             .select("seq", "userid", "ts", "ingested_at", "ahead_ts"))
 
 
+def advance_runs(candidates: DataFrame, prior_bounds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Each user's current run of toggles and its boundary.
+
+    ``candidates`` are valid toggles ``(seq, userid, postingid, ts, city)``:
+    all of a user's toggles, or those after the user's previous boundary.
+    ``prior_bounds`` holds ``(userid, _boundary)`` from an earlier call.  The
+    user's last city is the city of their newest toggle; the boundary is the
+    newest toggle in any other city (or the prior boundary, when no candidate
+    is in another city); the run is the candidates after the boundary.
+    Returns (run rows with ``_k``, bounds ``(userid, _boundary)``); toggles at
+    or before a boundary can never change a set again.
+    """
+    keyed = candidates.withColumn("_k", _order_key())
+    per_city = keyed.groupBy("userid", "city").agg(F.max("_k").alias("_city_last"))
+    per_user = per_city.groupBy("userid").agg(
+        F.max_by("city", "_city_last").alias("_last_city"),
+        F.sort_array(F.collect_list("_city_last"), asc=False).alias("_lasts"))
+    bounds = per_user.select("userid", "_last_city", F.get(F.col("_lasts"), 1).alias("_boundary"))
+    if prior_bounds is not None:
+        prior = prior_bounds.select("userid", F.col("_boundary").alias("_prior"))
+        bounds = (bounds.join(prior, "userid", "left")
+                  .withColumn("_boundary", F.coalesce("_boundary", "_prior")).drop("_prior"))
+    run = (keyed.join(bounds, "userid")
+           .where((F.col("city") == F.col("_last_city"))
+                  & (F.col("_boundary").isNull() | (F.col("_k") > F.col("_boundary"))))
+           .drop("_last_city", "_boundary"))
+    return run, bounds.select("userid", "_boundary")
+
+
+def odd_toggles(run: DataFrame) -> DataFrame:
+    """(userid, postingid) toggled an odd number of times in the run."""
+    counts = run.groupBy("userid", "postingid").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") % 2 == 1).select("userid", "postingid")
+
+
 def replay_favorites(events: DataFrame, listings: DataFrame, valid: DataFrame | None = None) -> DataFrame:
     """Each user's favourite set after replaying their valid toggles in (ts, seq) order.
 
@@ -91,17 +126,8 @@ def replay_favorites(events: DataFrame, listings: DataFrame, valid: DataFrame |
     in the run are the set.  ``valid`` may pass :func:`valid_toggles` already
     computed (for example persisted), since the closed form reads it twice.
     """
-    valid = (valid if valid is not None else valid_toggles(events, listings)).withColumn("_k", _order_key())
-    per_city = valid.groupBy("userid", "city").agg(F.max("_k").alias("_city_last"))
-    per_user = per_city.groupBy("userid").agg(
-        F.max_by("city", "_city_last").alias("_last_city"),
-        F.sort_array(F.collect_list("_city_last"), asc=False).alias("_lasts"))
-    bounds = per_user.select("userid", "_last_city", F.get(F.col("_lasts"), 1).alias("_boundary"))
-    run = (valid.join(bounds, "userid")
-           .where((F.col("city") == F.col("_last_city"))
-                  & (F.col("_boundary").isNull() | (F.col("_k") > F.col("_boundary")))))
-    counts = run.groupBy("userid", "postingid").agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") % 2 == 1).select("userid", "postingid")
+    run, _ = advance_runs(valid if valid is not None else valid_toggles(events, listings))
+    return odd_toggles(run)
 
 
 def request_pairs(events: DataFrame) -> DataFrame:

@@ -12,12 +12,12 @@ exactly once across stops and restarts.
 
 Favourite sets do not commute with late requests (a request takes its place
 in ``(ts, seq)`` order), so they are kept in tables rather than operator
-state: every micro-batch appends its new requests to a request log, then
-recomputes the sets of just the users it touched from their logged requests
-(:func:`rentlens.operators.favorites.replay_favorites`) and publishes the
-whole favourites table as a new version numbered by the batch id.  A replay
-of the same batch publishes the same version again, so restarts neither
-lose nor double an effect.
+state: every micro-batch merges its new requests into the touched users'
+current runs (see :class:`FavoritesUpdate`), recomputes those users' sets
+with the closed form of :mod:`rentlens.operators.favorites`, and publishes
+the tables as new versions numbered by the batch id.  A replay of the same
+batch publishes the same versions again, so restarts neither lose nor double
+an effect.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rentlens.operators.favorites import replay_favorites, toggle_rejects, valid_toggles
+from rentlens.operators.favorites import advance_runs, odd_toggles, toggle_rejects, valid_toggles
 from rentlens.schema import FAVORITE_SCHEMA, TOGGLE_SCHEMA
 from rentlens.sources import versioned
 
@@ -64,46 +65,90 @@ def start_reject_stream(spark: SparkSession, landing_dir: str, listings: DataFra
     return _trigger(writer, available_now).start()
 
 
+LIVE_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("userid", T.StringType()),
+    T.StructField("postingid", T.StringType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("city", T.StringType())])
+BOUND_SCHEMA = T.StructType([
+    T.StructField("userid", T.StringType()),
+    T.StructField("_boundary", T.StructType([T.StructField("ts", T.TimestampType()),
+                                             T.StructField("seq", T.LongType())]))])
+REJECT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("userid", T.StringType()),
+    T.StructField("postingid", T.StringType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("reason", T.StringType())])
+
+
 class FavoritesUpdate:
     """The ``foreachBatch`` function keeping favourite sets current.
 
-    ``output_root`` receives ``requests`` (a log of distinct requests),
-    ``rejects`` (a log of invalid requests) and ``favorites`` (versions).
+    State is kept in three tables under ``output_root``, each published as a
+    version numbered by the batch id: ``live``, every user's current run of
+    valid toggles (those after the user's last change of city), ``bounds``,
+    each user's boundary (the newest toggle in another city), and
+    ``favorites``.  A toggle at or before its user's boundary can never change
+    a set again, so it is dropped instead of kept, and the state stays the
+    size of the current runs rather than of the whole history.  Rejected
+    requests go to the ``rejects`` log once per seq.
+
+    Each batch: requests are deduplicated by seq; invalid ones not already
+    logged are appended to the rejects log; valid ones not already in a run
+    and newer than their user's boundary are merged with the touched users'
+    runs, whose run, boundary and set are recomputed.
     """
 
     def __init__(self, spark: SparkSession, listings: DataFrame, output_root: str):
         self.spark = spark
         self.listings = listings
         root = output_root.rstrip("/")
-        self.requests_root = f"{root}/requests"
+        self.live_root = f"{root}/live"
+        self.bounds_root = f"{root}/bounds"
         self.rejects_root = f"{root}/rejects"
         self.favorites_root = f"{root}/favorites"
 
+    def _latest(self, root: str, schema: T.StructType, version: int) -> DataFrame:
+        found = versioned.read_latest(self.spark, root, schema, before=version)
+        return found if found is not None else self.spark.createDataFrame([], schema)
+
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        seen = versioned.read_all(self.spark, self.requests_root, TOGGLE_SCHEMA, before=version)
         batch = (events.select(*TOGGLE_SCHEMA.fieldNames()).groupBy("seq")
                  .agg(*[F.max(c).alias(c) for c in TOGGLE_SCHEMA.fieldNames() if c != "seq"]))
-        if seen is not None:
-            batch = batch.join(seen.select("seq"), "seq", "left_anti")
-        new_requests = versioned.read_version_of(
-            self.spark, versioned.publish(batch.select(*TOGGLE_SCHEMA.fieldNames()),
-                                          self.requests_root, version), TOGGLE_SCHEMA)
-        versioned.publish(toggle_rejects(new_requests, self.listings), self.rejects_root, version)
-        history = versioned.read_all(self.spark, self.requests_root, TOGGLE_SCHEMA, before=version + 1)
-        touched = new_requests.select("userid").distinct()
-        their_requests = history.join(touched, "userid", "left_semi")
-        valid = valid_toggles(their_requests, self.listings).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            recomputed = replay_favorites(their_requests, self.listings, valid)
-            previous = versioned.read_latest(self.spark, self.favorites_root, FAVORITE_SCHEMA, before=version)
-            if previous is None:
-                current = recomputed
-            else:
-                current = previous.join(touched, "userid", "left_anti").unionByName(recomputed)
-            versioned.publish(current.select("userid", "postingid"), self.favorites_root, version)
+            logged = versioned.read_all(self.spark, self.rejects_root, REJECT_SCHEMA, before=version)
+            rejects = toggle_rejects(batch, self.listings)
+            if logged is not None:
+                rejects = rejects.join(logged.select("seq"), "seq", "left_anti")
+            versioned.publish(rejects, self.rejects_root, version)
+
+            live = self._latest(self.live_root, LIVE_SCHEMA, version)
+            bounds = self._latest(self.bounds_root, BOUND_SCHEMA, version)
+            favorites = self._latest(self.favorites_root, FAVORITE_SCHEMA, version)
+            fresh = (valid_toggles(batch, self.listings).select(*LIVE_SCHEMA.fieldNames())
+                     .join(live.select("seq"), "seq", "left_anti")
+                     .join(bounds, "userid", "left")
+                     .where(F.col("_boundary").isNull()
+                            | (F.struct(F.col("ts"), F.col("seq")) > F.col("_boundary")))
+                     .select(*LIVE_SCHEMA.fieldNames())
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+            try:
+                touched = fresh.select("userid").distinct()
+                candidates = live.join(touched, "userid", "left_semi").unionByName(fresh)
+                run, new_bounds = advance_runs(candidates, bounds.join(touched, "userid", "left_semi"))
+                run = run.select(*LIVE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    keep = lambda df: df.join(touched, "userid", "left_anti")
+                    versioned.publish(keep(live).unionByName(run), self.live_root, version)
+                    versioned.publish(keep(bounds).unionByName(new_bounds.where(F.col("_boundary").isNotNull())),
+                                      self.bounds_root, version)
+                    versioned.publish(keep(favorites).unionByName(odd_toggles(run)), self.favorites_root, version)
+                finally:
+                    run.unpersist()
+            finally:
+                fresh.unpersist()
         finally:
-            valid.unpersist()
+            batch.unpersist()
 
 
 def start_favorites_stream(spark: SparkSession, landing_dir: str, listings: DataFrame,

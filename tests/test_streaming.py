@@ -108,3 +108,33 @@ def test_reject_stream_reports_each_request_once(spark, scratch):
     got = spark.read.parquet(out)
     expected = fav.toggle_rejects(toggle_events(spark, base), listings)
     assert_same_rows(got.collect(), expected.collect())
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_favorites_update_handles_late_and_repeated_requests(spark, scratch, seed):
+    import datetime as dt
+    import random
+    from tests.test_favorites import sequential_replay
+    rnd = random.Random(seed)
+    city_of = {"A": "x", "B": "x", "C": "y", "D": "y"}
+    listings = spark.createDataFrame(list(city_of.items()), "postingid string, city string")
+    t0 = dt.datetime(2026, 1, 1)
+    requests = [(seq, rnd.choice(["u1", "u2"]), rnd.choice(["A", "B", "C", "D", "Z"]), rnd.randrange(30))
+               for seq in range(40)]
+    # Arrival order differs from event time; some requests arrive twice.
+    arrivals = requests + rnd.sample(requests, 8)
+    rnd.shuffle(arrivals)
+    step = toggles.FavoritesUpdate(spark, listings, scratch)
+    cuts = sorted(rnd.sample(range(1, len(arrivals)), 5))
+    for batch_id, (lo, hi) in enumerate(zip([0] + cuts, cuts + [len(arrivals)])):
+        rows = [(s, u, p, t0 + dt.timedelta(seconds=ts), t0) for s, u, p, ts in arrivals[lo:hi]]
+        batch = spark.createDataFrame(rows, "seq bigint, userid string, postingid string, ts timestamp, "
+                                            "ingested_at timestamp")
+        step(batch, batch_id)
+        if batch_id == 2:
+            step(batch, batch_id)  # a replayed micro-batch
+    got = sorted(tuple(r) for r in toggles.current_favorites(spark, scratch).collect())
+    with_time = [(s, u, p, t0 + dt.timedelta(seconds=ts)) for s, u, p, ts in requests]
+    assert got == sequential_replay(with_time, city_of)
+    rejected = sorted(r.seq for r in toggles.stream_rejects(spark, scratch).collect())
+    assert rejected == sorted(s for s, _, p, _ in requests if p == "Z")
