@@ -121,3 +121,29 @@ def test_share_tie_rounds_up_even_when_inexact_in_binary(spark):
         F.when(F.col("id") < 201, F.array(F.lit("wheelchair accessible"))).alias("labels"))
     got = {r.category: r.pct for r in reports.wheelchair_share(listings).collect()}
     assert got == {"wheelchair": 1.01, "none": 99.0}
+
+
+def test_approximate_quartiles_are_exact_for_small_groups(spark):
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for g in range(60):
+        m = rnd.randint(1, 100)
+        rows += [(str(len(rows) + i), f"r{g}", "c", 1.0, float(rnd.randint(1, 50) * 10), [], None)
+                 for i in range(m)]
+    listings = _listings(spark, rows)
+    exact = sorted(tuple(r) for r in reports.price_boxplot(listings).collect())
+    approx = sorted(tuple(r) for r in reports.price_boxplot_approx(listings).collect())
+    assert approx == exact
+
+
+def test_approximate_quartiles_stay_within_rank_error(spark):
+    from pyspark.sql import functions as F
+    m = 50_000
+    listings = spark.range(m).select(F.lit("r").alias("region"),
+                                     ((F.col("id") * 7919) % m + 1).cast("double").alias("price"))
+    r = reports.price_boxplot_approx(listings, band=(0.0, 1e9)).collect()[0]
+    ranked = sorted(float(p) for p in range(1, m + 1))
+    for f, v in ((0.25, r.q1), (0.5, r.median_price), (0.75, r.q3)):
+        rank = ranked.index(v) + 1
+        assert abs(rank - -(-f * m // 1)) <= 0.01 * m
