@@ -23,7 +23,7 @@ row it replaces, so the store is never rescanned.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -100,6 +100,8 @@ class ListingIngest:
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        if "line_no" not in lines.columns:
+            lines = number_lines(lines)
         store = versioned.read_latest(self.spark, self.store_root, STORE_SCHEMA, before=version)
         counts = versioned.read_latest(self.spark, self.counts_root, COUNTS_SCHEMA, before=version)
         if store is None:
@@ -116,19 +118,37 @@ class ListingIngest:
         decided.unpersist()
 
 
+def number_lines(text_rows: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from the text rows ``(file_name, line)`` of one micro-batch.
+
+    A micro-batch always holds whole files, and a file the size crawler output
+    is rotated at is one split, so the scan position orders its lines.
+    """
+    positioned = text_rows.withColumn("_pos", F.monotonically_increasing_id())
+    order = Window.partitionBy("file_name").orderBy("_pos")
+    return positioned.select("file_name", F.row_number().over(order).cast("bigint").alias("line_no"), "line")
+
+
 def start_listing_stream(spark: SparkSession, landing_dir: str, initial_store: DataFrame,
                          output_root: str, checkpoint_dir: str, files_per_batch: int | None = None,
                          available_now: bool = True, file_format: str = "parquet") -> StreamingQuery:
     """Start the stream that merges landed line files into the listing store.
 
-    Files under ``landing_dir`` hold rows ``file_name, line_no, line``.  With
-    ``available_now`` the query takes every file present and stops; otherwise
-    it keeps running and takes new files as they land.
+    With ``file_format="text"`` the files under ``landing_dir`` are the
+    crawler's JSON-lines files themselves; otherwise they hold rows
+    ``file_name, line_no, line`` in that format.  With ``available_now`` the
+    query takes every file present and stops; otherwise it keeps running and
+    takes new files as they land.
     """
-    reader = spark.readStream.schema(LINE_SCHEMA).format(file_format)
+    if file_format == "text":
+        reader = spark.readStream.format("text")
+    else:
+        reader = spark.readStream.schema(LINE_SCHEMA).format(file_format)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(landing_dir)
+    if file_format == "text":
+        stream = stream.select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
     writer = (stream.writeStream.foreachBatch(ListingIngest(spark, initial_store, output_root))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -138,3 +138,26 @@ def test_favorites_update_handles_late_and_repeated_requests(spark, scratch, see
     assert got == sequential_replay(with_time, city_of)
     rejected = sorted(r.seq for r in toggles.stream_rejects(spark, scratch).collect())
     assert rejected == sorted(s for s, _, p, _ in requests if p == "Z")
+
+
+def test_listing_stream_reads_landed_text_files(spark, scratch):
+    base = data_dir("sf0.001")
+    table, groups = _line_files(base)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    start = time.time() - 10_000
+    for i, g in enumerate(groups):
+        path = os.path.join(landing, f"canada-{i:03d}.jsonl")
+        with open(path, "w") as f:
+            f.write("\n".join(g.column("line").to_pylist()) + "\n")
+        os.utime(path, (start + i, start + i))
+    store = listing_store(spark, base)
+    q = ingest.start_listing_stream(spark, landing, store, f"{scratch}/out", f"{scratch}/ckpt",
+                                    files_per_batch=10, file_format="text")
+    q.awaitTermination()
+    from rentlens.sources.jsonl import read_landed_lines
+    lines = read_landed_lines(spark, landing)
+    expected = load.upsert_listings_job(spark, store, lines, f"{scratch}/batch", 1)
+    assert_same_rows(ingest.current_store(spark, f"{scratch}/out", store).collect(), expected.collect(),
+                     rel=0, abs_=0)
+    assert ingest.rejected_lines(spark, f"{scratch}/out").count() == load.N.listing_rejects(lines).count()
