@@ -70,6 +70,7 @@ def test_one_record_normalizes(spark):
     (('"beds": 2.0', '"beds": "2"'), None),
 ])
 def test_reject_reasons(spark, change, expected):
+    # Each case is the made-up record with one field altered.
     line = RECORD.replace(*change)
     assert line != RECORD
     lines = _lines(spark, [line])
@@ -80,6 +81,7 @@ def test_reject_reasons(spark, change, expected):
 
 
 def test_malformed_lines(spark):
+    # Made-up broken lines: blank, truncated, an error page and a JSON array.
     lines = _lines(spark, ["", RECORD[:60], "<html>502 Bad Gateway</html>", "[1, 2]"])
     parsed = N.parse_json_lines(lines)
     assert [r.corrupt for r in parsed.orderBy("line_no").collect()] == [True] * 4
