@@ -153,32 +153,46 @@ def _has(label: str) -> Column:
     return F.coalesce(F.array_contains(F.col("labels"), label), F.lit(False))
 
 
-def pet_share(listings: DataFrame, cats_label: str = CATS_LABEL,
-              dogs_label: str = DOGS_LABEL) -> DataFrame:
-    """Percent of listings allowing cats only, dogs only, both or neither.
+def label_counts(listings: DataFrame, cats_label: str = CATS_LABEL, dogs_label: str = DOGS_LABEL,
+                 wheelchair_label: str = WHEELCHAIR_LABEL) -> DataFrame:
+    """One row of conditional counts behind the pet and wheelchair shares.
 
-    One pass with conditional counts; null or empty labels count as neither.
+    A single pass over the labels; null or empty labels count as neither pet
+    and as not wheelchair accessible.
     """
-    cats, dogs = _has(cats_label), _has(dogs_label)
-    counts = listings.select("labels").agg(
+    cats, dogs, wheel = _has(cats_label), _has(dogs_label), _has(wheelchair_label)
+    return listings.select("labels").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(cats & ~dogs).alias("cats"),
         F.count_if(dogs & ~cats).alias("dogs"),
         F.count_if(cats & dogs).alias("both"),
         F.count_if(~cats & ~dogs).alias("none"),
+        F.count_if(wheel).alias("wheelchair"),
+        F.count_if(~wheel).alias("not_wheelchair"),
     )
-    return _share_rows(counts, ["cats", "dogs", "both", "none"])
+
+
+def pet_share_from_counts(counts: DataFrame) -> DataFrame:
+    """(category, n, pct) of the four pet categories from :func:`label_counts`."""
+    return _share_rows(counts.select("total", "cats", "dogs", "both", "none"),
+                       ["cats", "dogs", "both", "none"])
+
+
+def wheelchair_share_from_counts(counts: DataFrame) -> DataFrame:
+    """(category, n, pct) of ``wheelchair`` and ``none`` from :func:`label_counts`."""
+    return _share_rows(counts.select("total", "wheelchair", F.col("not_wheelchair").alias("none")),
+                       ["wheelchair", "none"])
+
+
+def pet_share(listings: DataFrame, cats_label: str = CATS_LABEL,
+              dogs_label: str = DOGS_LABEL) -> DataFrame:
+    """Percent of listings allowing cats only, dogs only, both or neither."""
+    return pet_share_from_counts(label_counts(listings, cats_label, dogs_label))
 
 
 def wheelchair_share(listings: DataFrame, label: str = WHEELCHAIR_LABEL) -> DataFrame:
     """Percent of listings marked wheelchair accessible, and of the rest."""
-    has = _has(label)
-    counts = listings.select("labels").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(has).alias("wheelchair"),
-        F.count_if(~has).alias("none"),
-    )
-    return _share_rows(counts, ["wheelchair", "none"])
+    return wheelchair_share_from_counts(label_counts(listings, wheelchair_label=label))
 
 
 def price_boxplot(listings: DataFrame, band: tuple[float, float] = PRICE_BAND) -> DataFrame:

@@ -30,15 +30,19 @@ def _long(report: str, df: DataFrame, key: str, metrics: list[tuple[str, str]])
 
 
 def market_dashboard_table(listings: DataFrame, domain: DataFrame) -> DataFrame:
-    """(report, key, metric, value) rows of all seven reports."""
+    """(report, key, metric, value) rows of all seven reports.
+
+    The pet and wheelchair shares come from one shared aggregate of the labels.
+    """
+    labels = reports.label_counts(listings)
     parts = [
         _long("heatmap_posts", reports.posts_by_region(listings, domain), "region", [("posts", "posts")]),
         _long("heatmap_price", reports.avg_price_by_region(listings, domain), "region",
               [("avg_price", "avg_price")]),
         _long("medianrent", reports.median_rent_pivot(listings), "city",
               [("rent1", "rent1"), ("rent2", "rent2"), ("rent3", "rent3")]),
-        _long("petanimals", reports.pet_share(listings), "category", [("pct", "pct")]),
-        _long("wheelchair", reports.wheelchair_share(listings), "category", [("pct", "pct")]),
+        _long("petanimals", reports.pet_share_from_counts(labels), "category", [("pct", "pct")]),
+        _long("wheelchair", reports.wheelchair_share_from_counts(labels), "category", [("pct", "pct")]),
         _long("boxplot", reports.price_boxplot(listings), "region", BOXPLOT_METRICS),
         _long("spline", reports.weekday_matrix(listings, domain), "region",
               [(d, d) for d in reports.WEEKDAY_NAMES]),
