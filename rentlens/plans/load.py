@@ -168,7 +168,7 @@ o AS (
          CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j
   FROM t),
 p AS (
-  SELECT file_name, line_no, line, j IS NULL AS corrupt,
+  SELECT file_name, line_no, line, j, j IS NULL AS corrupt,
          CASE WHEN json_type(j, '$.postingid') = 'VARCHAR' THEN j ->> '$.postingid' END AS postingid,
          CASE WHEN json_type(j, '$.region') = 'VARCHAR' THEN j ->> '$.region' END AS region,
          CASE WHEN json_type(j, '$.city') = 'VARCHAR' THEN j ->> '$.city' END AS city,
@@ -215,6 +215,15 @@ c AS (
   FROM n)
 """
 
+_RAW_COLUMNS = """
+postingid, region, city, position, url, title, image, posted, price, beds, baths,
+CASE WHEN label_keys IS NOT NULL THEN CAST(j -> '$.labels' AS MAP(VARCHAR, INTEGER)) END AS labels
+"""
+
+PARSE_JSON_LINES_SQL = PARSED_LINES_SQL + "SELECT file_name, line_no, corrupt, " + _RAW_COLUMNS + " FROM c"
+
+EXPORT_RAW_RECORDS_SQL = PARSED_LINES_SQL + "SELECT " + _RAW_COLUMNS + " FROM c WHERE NOT corrupt"
+
 NORMALIZE_LABELS_SQL = PARSED_LINES_SQL + """
 SELECT file_name, line_no, list_transform(label_keys, lambda k: lower(k)) AS labels
 FROM c WHERE NOT corrupt

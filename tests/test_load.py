@@ -11,6 +11,8 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.conftest import data_dir
 
 CASES = [
+    (load.parse_json_lines, load.PARSE_JSON_LINES_SQL),
+    (load.export_raw_records, load.EXPORT_RAW_RECORDS_SQL),
     (load.normalize_labels, load.NORMALIZE_LABELS_SQL),
     (load.split_position, load.SPLIT_POSITION_SQL),
     (load.parse_price, load.PARSE_PRICE_SQL),
