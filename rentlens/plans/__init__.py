@@ -1,5 +1,9 @@
-"""Composed jobs: each reads a folder of stored tables and returns a DataFrame.
+"""Composed jobs over a folder of stored tables.
 
-Every function here has the signature ``(spark, base_dir)`` so that a
-scheduler can run any job by name against a deployment's table folder.
+Functions named after a job (``market.pet_share``, ``recommend.recommend_similar``
+...) take ``(spark, folder)`` and return a DataFrame, so a scheduler or
+``python -m rentlens`` can run any of them by name.  ``*_job`` functions take
+DataFrames and explicit output folders for use inside larger pipelines, and
+the ``*_SQL`` constants state the same results in plain SQL over the stored
+tables, as a cross-check.
 """
