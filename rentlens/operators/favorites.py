@@ -40,9 +40,12 @@ def _requests(events: DataFrame) -> DataFrame:
     return dedupe_toggles(events).drop("copies")
 
 
-def toggle_rejects(events: DataFrame, listings: DataFrame) -> DataFrame:
-    """Requests naming no posting (reason ``missing``) or an unknown one (``unknown``)."""
-    reqs = _requests(events)
+def toggle_rejects(events: DataFrame, listings: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """Requests naming no posting (reason ``missing``) or an unknown one (``unknown``).
+
+    ``requests`` may pass the deduplicated requests when already computed.
+    """
+    reqs = requests if requests is not None else _requests(events)
     known = listings.select(F.col("postingid").alias("_known"))
     marked = reqs.join(known, reqs["postingid"] == known["_known"], "left")
     reason = (F.when(F.col("postingid").isNull(), F.lit("missing"))
@@ -51,21 +54,29 @@ def toggle_rejects(events: DataFrame, listings: DataFrame) -> DataFrame:
             .select("seq", "userid", "postingid", "ts", "reason"))
 
 
-def valid_toggles(events: DataFrame, listings: DataFrame) -> DataFrame:
+def valid_toggles(events: DataFrame, listings: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Requests naming a stored posting, one per seq, with the posting's city."""
-    reqs = _requests(events).where(F.col("postingid").isNotNull())
+    reqs = (requests if requests is not None else _requests(events)).where(F.col("postingid").isNotNull())
     return reqs.join(listings.select("postingid", "city"), "postingid", "inner")
 
 
-def late_toggles(events: DataFrame, slice_width: int = SEQ_SLICE) -> DataFrame:
+def requests(events: DataFrame) -> DataFrame:
+    """One row per request (seq): userid, postingid, ts and ingested_at."""
+    return _requests(events)
+
+
+def late_toggles(events: DataFrame, slice_width: int = SEQ_SLICE,
+                 requests: DataFrame | None = None) -> DataFrame:
     """Requests that arrived after a later-timed request of the same user.
 
     ``ahead_ts`` is the greatest ``ts`` among the user's earlier-arriving
     requests.  The running maximum is computed in two levels: within slices of
     ``slice_width`` sequence numbers per user, and across the per-slice maxima,
-    so a heavy user's requests spread over many tasks.
+    so a heavy user's requests spread over many tasks.  ``requests`` may pass
+    the deduplicated requests when already computed (both levels read them).
     """
-    reqs = _requests(events).withColumn("_slice", F.floor(F.col("seq") / F.lit(slice_width)))
+    reqs = (requests if requests is not None else _requests(events)).withColumn(
+        "_slice", F.floor(F.col("seq") / F.lit(slice_width)))
     per_slice = reqs.groupBy("userid", "_slice").agg(F.max("ts").alias("_slice_max"))
     before_slice = Window.partitionBy("userid").orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -30,21 +30,40 @@ def toggle_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return fav.toggle_rejects(toggle_events(spark, base_dir), listing_store(spark, base_dir))
 
 
+def late_toggles_job(spark: SparkSession, events: DataFrame, output_root: str) -> DataFrame:
+    """Find late requests, publish them under ``output_root`` and return them.
+
+    The requests are deduplicated once for both levels of the running maximum.
+    """
+    reqs = fav.requests(events).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        target = versioned.publish(fav.late_toggles(events, requests=reqs), output_root, 1)
+    finally:
+        reqs.unpersist()
+    return spark.read.parquet(target)
+
+
 def late_toggles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fav.late_toggles(toggle_events(spark, base_dir))
+    return late_toggles_job(spark, toggle_events(spark, base_dir), new_work_dir(spark, "late_toggles"))
 
 
 def replay_favorites_job(spark: SparkSession, events: DataFrame, listings: DataFrame,
                          output_root: str, version: int = 1) -> DataFrame:
-    """Rebuild every favourite set, publish it and its rejected toggles, return the sets."""
-    valid = fav.valid_toggles(events, listings).persist(StorageLevel.MEMORY_AND_DISK)
+    """Rebuild every favourite set, publish it and its rejected toggles, return the sets.
+
+    The requests are deduplicated once; the rejects and both passes of the
+    closed form read that.
+    """
+    reqs = fav.requests(events).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = fav.valid_toggles(events, listings, reqs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sets = fav.replay_favorites(events, listings, valid)
         root = output_root.rstrip("/")
-        versioned.publish(fav.toggle_rejects(events, listings), f"{root}/toggle_rejects", version)
+        versioned.publish(fav.toggle_rejects(events, listings, reqs), f"{root}/toggle_rejects", version)
         target = versioned.publish(sets, f"{root}/favorites", version)
     finally:
         valid.unpersist()
+        reqs.unpersist()
     return spark.read.parquet(target)
 
 

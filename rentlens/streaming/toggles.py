@@ -117,7 +117,7 @@ class FavoritesUpdate:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             logged = versioned.read_all(self.spark, self.rejects_root, REJECT_SCHEMA, before=version)
-            rejects = toggle_rejects(batch, self.listings)
+            rejects = toggle_rejects(batch, self.listings, requests=batch)
             if logged is not None:
                 rejects = rejects.join(logged.select("seq"), "seq", "left_anti")
             versioned.publish(rejects, self.rejects_root, version)
@@ -125,7 +125,7 @@ class FavoritesUpdate:
             live = self._latest(self.live_root, LIVE_SCHEMA, version)
             bounds = self._latest(self.bounds_root, BOUND_SCHEMA, version)
             favorites = self._latest(self.favorites_root, FAVORITE_SCHEMA, version)
-            fresh = (valid_toggles(batch, self.listings).select(*LIVE_SCHEMA.fieldNames())
+            fresh = (valid_toggles(batch, self.listings, requests=batch).select(*LIVE_SCHEMA.fieldNames())
                      .join(live.select("seq"), "seq", "left_anti")
                      .join(bounds, "userid", "left")
                      .where(F.col("_boundary").isNull()
