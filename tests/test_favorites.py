@@ -146,3 +146,15 @@ def test_prev_page_of_45_rows(spark):
     assert paging.page(listings, None, "c").count() == 20
     with pytest.raises(ValueError):
         paging.page(listings, "last", "c")
+
+
+def test_results_survive_repartitioning(spark):
+    base = data_dir("odd")
+    events = plan.toggle_events(spark, base)
+    listings = plan.listing_store(spark, base)
+    for job in (fav.replay_favorites, fav.toggle_rejects):
+        once = sorted(tuple(r) for r in job(events, listings).collect())
+        again = sorted(tuple(r) for r in job(events.repartition(7, "ts"), listings.repartition(3)).collect())
+        assert once == again
+    assert sorted(map(tuple, fav.late_toggles(events).collect())) == \
+        sorted(map(tuple, fav.late_toggles(events.repartition(5)).collect()))
