@@ -61,7 +61,8 @@ def merge_lines(store: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     at equal ``posted``.  The decided batch rows are persisted, since the other
     three outputs read them; the caller unpersists them when done.
     """
-    valid, rejects = N.split_valid_rejects(lines)
+    classified = N.classify_lines(lines)
+    valid, rejects = N.valid_rows(classified), N.reject_rows(classified)
     batch = latest_per_key(valid.withColumn("_file_name", F.col("file_name"))
                            .withColumn("_line_no", F.col("line_no")),
                            ["posted", "file_name", "line_no"], columns=STORE_COLUMNS)
@@ -107,7 +108,9 @@ class ListingIngest:
         if store is None:
             store = self.initial_store
             counts = region_counts(self.initial_store.select("region"))
-        new_store, rejects, deltas, decided = merge_lines(store, lines.select(*LINE_SCHEMA.fieldNames()))
+        # The batch's lines feed the rejects and the merge; read them once.
+        lines = lines.select(*LINE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        new_store, rejects, deltas, decided = merge_lines(store, lines)
         new_counts = (counts.select("region", F.col("posts").alias("delta"))
                       .unionByName(deltas).groupBy("region")
                       .agg(F.sum("delta").cast("bigint").alias("posts"))
@@ -116,6 +119,7 @@ class ListingIngest:
         versioned.publish(new_counts, self.counts_root, version)
         versioned.publish(new_store, self.store_root, version)
         decided.unpersist()
+        lines.unpersist()
 
 
 def number_lines(text_rows: DataFrame) -> DataFrame:
