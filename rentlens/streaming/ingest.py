@@ -91,9 +91,11 @@ class ListingIngest:
     before the first batch; it is read, never written.
     """
 
-    def __init__(self, spark: SparkSession, initial_store: DataFrame, output_root: str):
+    def __init__(self, spark: SparkSession, initial_store: DataFrame, output_root: str,
+                 keep_counts: bool = True):
         self.spark = spark
         self.initial_store = initial_store
+        self.keep_counts = keep_counts
         root = output_root.rstrip("/")
         self.store_root = f"{root}/listings"
         self.rejects_root = f"{root}/rejects"
@@ -105,9 +107,10 @@ class ListingIngest:
             lines = number_lines(lines)
         store = versioned.read_latest(self.spark, self.store_root, STORE_SCHEMA, before=version)
         counts = versioned.read_latest(self.spark, self.counts_root, COUNTS_SCHEMA, before=version)
+        if store is None or counts is None:
+            counts = region_counts((store if store is not None else self.initial_store).select("region"))
         if store is None:
             store = self.initial_store
-            counts = region_counts(self.initial_store.select("region"))
         # The batch's lines feed the rejects and the merge; read them once.
         lines = lines.select(*LINE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
         new_store, rejects, deltas, decided = merge_lines(store, lines)
@@ -116,7 +119,8 @@ class ListingIngest:
                       .agg(F.sum("delta").cast("bigint").alias("posts"))
                       .where(F.col("posts") != 0))
         versioned.publish(rejects.select("file_name", "line_no", "reason", "line"), self.rejects_root, version)
-        versioned.publish(new_counts, self.counts_root, version)
+        if self.keep_counts:
+            versioned.publish(new_counts, self.counts_root, version)
         versioned.publish(new_store, self.store_root, version)
         decided.unpersist()
         lines.unpersist()
@@ -135,14 +139,16 @@ def number_lines(text_rows: DataFrame) -> DataFrame:
 
 def start_listing_stream(spark: SparkSession, landing_dir: str, initial_store: DataFrame,
                          output_root: str, checkpoint_dir: str, files_per_batch: int | None = None,
-                         available_now: bool = True, file_format: str = "parquet") -> StreamingQuery:
+                         available_now: bool = True, file_format: str = "parquet",
+                         keep_counts: bool = True) -> StreamingQuery:
     """Start the stream that merges landed line files into the listing store.
 
     With ``file_format="text"`` the files under ``landing_dir`` are the
     crawler's JSON-lines files themselves; otherwise they hold rows
     ``file_name, line_no, line`` in that format.  With ``available_now`` the
     query takes every file present and stops; otherwise it keeps running and
-    takes new files as they land.
+    takes new files as they land.  ``keep_counts`` also keeps the map's region
+    counts current.
     """
     if file_format == "text":
         reader = spark.readStream.format("text")
@@ -153,7 +159,7 @@ def start_listing_stream(spark: SparkSession, landing_dir: str, initial_store: D
     stream = reader.load(landing_dir)
     if file_format == "text":
         stream = stream.select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
-    writer = (stream.writeStream.foreachBatch(ListingIngest(spark, initial_store, output_root))
+    writer = (stream.writeStream.foreachBatch(ListingIngest(spark, initial_store, output_root, keep_counts))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
