@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm import curve_packing, decontaminate, host_trust, line_quality, secret_ledger, simhash, token_files
+from rentlens.llm import (
+    curve_packing, decontaminate, host_trust, line_quality, repeated_bytes, secret_ledger, simhash, token_files)
 from rentlens.session import new_work_dir
 from rentlens.sources.tables import read_table
 
@@ -67,6 +68,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many bytes earlier documents already have, and a digest of the rest."""
+    found = repeated_bytes.remove_repeated(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of the corpus lies in sequences of at most 2048."""
     return curve_packing.pack(read_table(spark, folder, "documents"), end_id=1).drop("ids")
