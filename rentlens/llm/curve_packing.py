@@ -71,7 +71,7 @@ def tokenize(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> Data
     def rows(batches):
         table = word_ids(tokenizer or tokenizer_file())
         for batch in batches:
-            ids = [np.append(table.ids(t.as_py()), np.uint32(end_id)) for t in batch.column(1)]
+            ids = [np.append(x, np.uint32(end_id)) for x in table.ids(batch.column(1).to_pylist())]
             keys = hilbert_keys(np.array([place(x[:-1]) for x in ids]).reshape(-1, DIMENSIONS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],

@@ -10,7 +10,6 @@ without ids.  An empty table gives no rows.  Repeated rows are all written.
 from __future__ import annotations
 
 import zlib
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +45,8 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer: str |
             return pa.RecordBatch.from_pydict(out, schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(table.ids(text.as_py()), np.uint32(end_id))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), table.ids(batch.column(1).to_pylist())):
+                ids = np.append(ids, np.uint32(end_id))
                 for i in range(0, len(ids), ROW_IDS):
                     held.append((doc_id, ids[i:i + ROW_IDS]))
                     held_ids += len(held[-1][1])

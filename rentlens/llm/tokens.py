@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 800_000
+SLICE = 400  # texts whose new words are encoded together
 # Characters that str.split() treats as white space and the tokenizer does not.
 NOT_SPACES = "\x1c\x1d\x1e\x1f"
 
@@ -16,34 +18,62 @@ NOT_SPACES = "\x1c\x1d\x1e\x1f"
 class WordIds(dict):
     """Word -> its ids as little-endian unsigned 32-bit bytes, filled on demand.
 
-    Only for tokenizers that split at white space and drop it, so that a text's
-    ids are those of its words in a row.
+    For tokenizers that lower-case, drop white space, never join letters with other
+    characters and mark the last token of a word, so that a text's ids are those of
+    its words in a row.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def encode(self, text: str) -> bytes:
-        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def encode(self, text: str) -> np.ndarray:
+        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def __missing__(self, word: str) -> bytes:
-        stem = word[:-1]
-        if word[-1] in ".," and stem.isascii() and stem.isalpha():
-            ids = self[stem] + self[word[-1]]
+        stem = word.rstrip(string.punctuation)
+        if stem.isascii() and stem.isalpha() and not (word.islower() and stem == word):
+            ids = self[stem.lower()] + (self[word[len(stem):]] if stem != word else b"")
         else:
-            ids = self.encode(word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
+            ids = self.encode(word).tobytes()
         self[word] = ids
         return ids
 
-    def ids(self, text: str | None) -> np.ndarray:
-        """All ids of ``text``; none for a null or blank text."""
-        text = text or ""
-        if any(c in text for c in NOT_SPACES):
-            return np.frombuffer(self.encode(text), "<u4")
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
+    def learn(self, words: set[str]) -> None:
+        """Encode new words together, as far as they are letters with marks at the end."""
+        stems = {w.rstrip(string.punctuation) for w in words}
+        new = [w for w in {s.lower() if s.isascii() else s for s in stems} if w.isalpha() and w not in self]
+        lines = [" ".join(new[i:i + 200]) for i in range(0, len(new), 200)]
+        coded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.array([i for line in coded for i in line.ids], "<u4")
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) == len(new):  # else some word is not one piece; __missing__ encodes each alone
+            data, start = ids.tobytes(), 0
+            for word, end in zip(new, (4 * ends).tolist()):
+                self[word] = data[start:end]
+                start = end
+
+    def ids(self, texts: list[str | None]) -> list[np.ndarray]:
+        """All ids of each text; none for a null or blank one."""
+        out = []
+        for i in range(0, len(texts), SLICE):
+            if len(self) > CACHED_WORDS:
+                self.clear()
+            part = [t or "" for t in texts[i:i + SLICE]]
+            words = [t.split() for t in part]
+            found = [list(map(self.get, w)) for w in words]
+            self.learn({w for ws, known in zip(words, found) if None in known
+                        for w, ids in zip(ws, known) if ids is None})
+            for text, ws, known in zip(part, words, found):
+                if any(c in text for c in NOT_SPACES):
+                    out.append(self.encode(text))
+                    continue
+                if None in known:
+                    known = [self[w] if ids is None else ids for w, ids in zip(ws, known)]
+                out.append(np.frombuffer(b"".join(known), "<u4"))
+        return out
 
 
 @lru_cache(maxsize=1)
