@@ -10,8 +10,8 @@ short pieces whose equal strings are sure to meet:
 1. Every string is filed under the 14 bytes in it that hash lowest.  Neighbouring
    strings mostly share that anchor; together they form a piece of 50 to 86 bytes.
    A piece whose like is in an earlier document is removed whole.
-2. What remains are pieces whose anchor has other surroundings elsewhere, mostly
-   at the ends of repeated passages.  Laid out in columns around their anchors,
+2. What remains are pieces whose anchor has the same bytes on one side elsewhere,
+   but not on both, mostly at the ends of repeated passages.  Laid out in columns around their anchors,
    they are sorted from the last column to the first, by one symbol a round; the
    order and the common prefixes of neighbours are carried from round to round and
    show which strings are equal.
@@ -35,9 +35,10 @@ LENGTH, GRAM = 50, 14
 REACH = LENGTH - GRAM  # starts of the strings of one anchor lie at most so far before it
 COLUMNS = LENGTH + REACH
 SHARD_BYTES = 16 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 NO_ID = (1 << 63) - 1
-PIECE = {"doc": "<i8", "zone": "<u8", "anchor": "<u4", "start": "<u4", "more": "u1", "back": "u1"}
+SIDE = REACH // 2  # a string reaches at least so far beyond its anchor on one side
+PIECE = {"doc": "<i8", "zone": "<u8", "anchor": "<u4", "left": "<u2", "right": "<u2", "start": "<u4", "more": "u1", "back": "u1"}
 SPAN = {"doc": "<i8", "start": "<u4", "size": "<u4"}
 OPEN = SPAN | {"anchor": "<u4", "back": "u1"}
 
@@ -115,7 +116,9 @@ def find_pieces(ids: np.ndarray, texts: list[bytes]) -> dict[str, np.ndarray]:
     strings = _grams(data, LENGTH)
     with np.errstate(over="ignore"):
         zone = (strings[first] * np.uint64(31) ^ strings[last]) + (last - first).astype(np.uint64)
-    return {"doc": ids[doc], "zone": zone, "anchor": (lowest[first] >> np.uint64(32)).astype(np.uint32),
+    sides = _grams(data, GRAM + SIDE).astype(np.uint16)
+    return {"left": sides[np.maximum(at[first] - SIDE, 0)], "right": sides[np.minimum(at[first], len(sides) - 1)],
+            "doc": ids[doc], "zone": zone, "anchor": (lowest[first] >> np.uint64(32)).astype(np.uint32),
             "start": first - begin[doc], "more": last - first, "back": at[first] - first}
 
 
@@ -129,6 +132,17 @@ def _least(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return out
 
 
+def _several(keys: np.ndarray, docs: np.ndarray, zones: np.ndarray) -> np.ndarray:
+    """Rows whose key occurs in several documents and several zones."""
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]])
+    out = np.zeros(len(keys), bool)
+    if len(order):
+        vary = [np.minimum.reduceat(v[order], firsts) != np.maximum.reduceat(v[order], firsts) for v in (docs, zones)]
+        out[order] = np.repeat(vary[0] & vary[1], np.diff(np.r_[firsts, len(order)]))
+    return out
+
+
 def shared_strings(table: np.ndarray, docs: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Which strings, by piece and first column, also start in a piece of a smaller document.
 
@@ -186,7 +200,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
                 settled = found["state"]
                 shard = np.where(settled, -1 - _part(found["doc"], n), found["anchor"] % n).astype(np.int32)
                 if len(shard):
-                    for name in ("zone", "anchor", "back"):  # of no more use; zeros travel light
+                    for name in ("zone", "anchor", "left", "right", "back"):  # of no more use; zeros travel light
                         found[name] = np.where(settled, 0, found[name])
                     yield _packed("shard", shard, found, piece_fields)
                 at = stop
@@ -199,9 +213,8 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             done, unsettled = np.ones(len(p["doc"]), bool), np.zeros(len(p["doc"]), bool)
         else:
             done = p["doc"] > _least(p["zone"], p["doc"])
-            # Others may share some strings, if the anchor has several surroundings in several documents.
-            several = (_least(p["anchor"], p["doc"]) != -_least(p["anchor"], -p["doc"])) & (
-                _least(p["anchor"], p["zone"]) != ~_least(p["anchor"], ~p["zone"]))
+            anchor = p["anchor"].astype(np.uint64) << np.uint64(16)
+            several = _several(anchor | p["left"], p["doc"], p["zone"]) | _several(anchor | p["right"], p["doc"], p["zone"])
             unsettled = ~done & several
         keep = done | unsettled
         p = {k: v[keep] for k, v in p.items()}
