@@ -26,6 +26,7 @@ from rentlens.session import new_work_dir
 from rentlens.sources.tables import materialize
 
 DIMENSIONS, BITS = 3, 10
+BATCH_ROWS = 400
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
                 "ids binary")
 
@@ -70,8 +71,8 @@ def tokenize(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> Data
 
     def rows(batches):
         table = word_ids(tokenizer or tokenizer_file())
-        for batch in batches:
-            ids = [np.append(x, np.uint32(end_id)) for x in table.ids(batch.column(1).to_pylist())]
+        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, len(b), BATCH_ROWS)):
+            ids = [np.append(x, np.uint32(end_id)) for x in table.ids(batch.column(1))]
             keys = hilbert_keys(np.array([place(x[:-1]) for x in ids]).reshape(-1, DIMENSIONS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],

@@ -3,7 +3,8 @@
 A walker reads a text from its first character.  At every step it writes the
 character under it, then stays or moves on; a random table shared by all texts
 decides by step and character.  Texts a few edits apart soon walk in step again,
-so their outputs differ in few places: edit distance becomes Hamming distance.
+so their outputs differ in few places: edit distance becomes Hamming distance.  A
+single walk may stay out of step for long, so searches take the best of several.
 
 A fingerprint samples the walk's output every 2**s steps, with s such that 257 to
 512 samples cover the whole text (all steps, for short texts).  The steps sampled
@@ -15,7 +16,7 @@ as empty; equal texts have equal fingerprints.
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +31,24 @@ PERIOD = 4096  # steps after which the table repeats
 OFFSET = 0x5DEECE66D  # of the sampled steps, modulo their distance
 PIECE = 1 << 16
 BANDS, BAND_SAMPLES = 24, 6
+WALKS = 4  # that a search tries
 
 
-@lru_cache(maxsize=1)
-def stays() -> list[bytes]:
+@lru_cache
+def stays(walk: int) -> list[bytes]:
     """For each character class and step: how many steps the walker takes to move on."""
-    moves = np.random.default_rng(20_031).integers(0, 2, (256, PERIOD), dtype=np.uint8).astype(bool)
+    moves = np.random.default_rng(20_031 + walk).integers(0, 2, (256, PERIOD), dtype=np.uint8).astype(bool)
     moves[:, -1] = True
     steps = np.arange(PERIOD)
     following = np.minimum.accumulate(np.where(moves, steps, PERIOD)[:, ::-1], axis=1)[:, ::-1]
     return [row.tobytes() for row in (following - steps + 1).astype(np.uint8)]
 
 
-def fingerprint(text: str | None) -> str:
-    """The fingerprint of a whole text."""
+def fingerprint(text: str | None, walk: int = 0) -> str:
+    """The fingerprint of a whole text by one of the shared walks."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
     kinds = (codes * np.uint32(2_654_435_761) >> np.uint32(24)).astype(np.uint8)
-    table, step, seen, every = stays(), 0, np.zeros(0, np.uint8), 0
+    table, step, seen, every = stays(walk), 0, np.zeros(0, np.uint8), 0
     for start in range(0, len(kinds), PIECE):
         piece, arrivals = kinds[start:start + PIECE], []
         first = step
@@ -76,10 +78,14 @@ def likeness(one: str, other: str) -> float:
     return float(np.count_nonzero(a[:shared] == b[:shared]) / longest) if longest else 1.0
 
 
-@arrow_udf(T.StringType())
-def fingerprint_of(texts: pa.Array) -> pa.Array:
+def fingerprint_of(text: Column | str, walk: int = 0) -> Column:
     """Column of fingerprints of a text column."""
-    return pa.array([fingerprint(t.as_py()) for t in texts], pa.string())
+
+    @arrow_udf(T.StringType())
+    def prints(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t.as_py(), walk) for t in texts], pa.string())
+
+    return prints(text)
 
 
 @arrow_udf(T.DoubleType())
@@ -137,22 +143,27 @@ def bands_of(prints: pa.Array) -> pa.Array:
 def near_texts(queries: DataFrame, docs: DataFrame, least: float = 0.8, edits: float = 0.2) -> DataFrame:
     """(query_id, doc_id, likeness, distance): documents within ``edits`` per character of a query.
 
-    ``queries`` and ``docs`` hold doc_id and text.  Candidates share a band; they are
-    verified by the likeness of the whole fingerprints and then by the edit
-    distance of the texts.  Copies are compared once: pairs are of the smallest id
-    of each distinct text, on both sides.
+    ``queries`` and ``docs`` hold doc_id and text.  Candidates share a band of one of
+    the walks; they are verified by the likeness of those fingerprints and then by the
+    edit distance of the texts.  Copies are compared once: pairs are of the smallest
+    id of each distinct text, on both sides.
     """
     def classes(frame: DataFrame, name: str) -> DataFrame:
-        return (frame.groupBy(F.coalesce("text", F.lit("")).alias(f"{name}_text")).agg(F.min("doc_id").alias(name))
-                .withColumn(f"{name}_print", fingerprint_of(f"{name}_text")))
+        return frame.groupBy(F.coalesce("text", F.lit("")).alias(f"{name}_text")).agg(F.min("doc_id").alias(name))
 
     left, right = classes(queries, "query_id"), classes(docs, "doc_id")
-    keyed = [f.select(n, f"{n}_print", F.explode(bands_of(f"{n}_print")).alias("band"))
-             for f, n in ((left, "query_id"), (right, "doc_id"))]
-    pairs = (keyed[0].join(keyed[1], "band").where("query_id != doc_id").dropDuplicates(["query_id", "doc_id"])
-             .withColumn("likeness", likeness_of("query_id_print", "doc_id_print")).where(F.col("likeness") >= least))
-    allowed: Column = F.floor(F.greatest(F.length("query_id_text"), F.length("doc_id_text")) * edits)
-    return (pairs.select("query_id", "doc_id", "likeness").join(left.select("query_id", "query_id_text"), "query_id")
-            .join(right.select("doc_id", "doc_id_text"), "doc_id")
+
+    def candidates(walk: int) -> DataFrame:
+        keyed = []
+        for frame, name in ((left, "query_id"), (right, "doc_id")):
+            prints = frame.select(name, fingerprint_of(f"{name}_text", walk).alias(f"{name}_print"))
+            keyed.append(prints.select("*", F.explode(bands_of(f"{name}_print")).alias("band")))
+        return (keyed[0].join(keyed[1], "band").where("query_id != doc_id").dropDuplicates(["query_id", "doc_id"])
+                .select("query_id", "doc_id", likeness_of("query_id_print", "doc_id_print").alias("likeness")))
+
+    pairs = (reduce(DataFrame.union, map(candidates, range(WALKS))).groupBy("query_id", "doc_id")
+             .agg(F.max("likeness").alias("likeness")).where(F.col("likeness") >= least))
+    allowed = F.floor(F.greatest(F.length("query_id_text"), F.length("doc_id_text")) * edits)
+    return (pairs.join(left, "query_id").join(right, "doc_id")
             .withColumn("distance", F.levenshtein("query_id_text", "doc_id_text"))
             .where(F.col("distance") <= allowed).select("query_id", "doc_id", "likeness", "distance"))

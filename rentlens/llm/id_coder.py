@@ -17,43 +17,52 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 4096
-SLOTS = 4096  # remembered contexts per block and order
+SLOTS = 1024  # remembered contexts per block and order
+NONE = np.uint16(0xFFFF)
 CLASS_BITS = np.array([0, 0, 8, 11, 14, 16], np.uint64)  # raw bits after each event
-CLASS_STARTS = np.array([0, 0, 0, 1 << 8, (1 << 8) + (1 << 11), (1 << 8) + (1 << 11) + (1 << 14)], np.int64)
+CLASS_STARTS = np.array([0, 0, 0, 1 << 8, (1 << 8) + (1 << 11), (1 << 8) + (1 << 11) + (1 << 14)], np.int32)
 EVENTS = len(CLASS_BITS)
-MAX_ID = int(CLASS_STARTS[-1]) + (1 << 16) - 1
+MAX_ID = int(NONE) - 1
 # The interval has 48 bits; a 16-bit word leaves it when less than 32 remain.
 TOP, LEAST, WORD = np.uint64(48), np.uint64(1 << 32), np.uint64(16)
 HEAD = np.dtype([("n_ids", "<u4"), ("n_words", "<u4"), ("crc32", "<u4")])
 
 
 class _Model:
-    """The predictions and counts of ``n`` blocks."""
+    """The predictions and counts of ``n`` blocks; ids are kept in 16 bits, ``NONE`` where nothing was seen."""
 
     def __init__(self, n: int):
-        self.rows = np.arange(n)
-        self.after_two = np.full(n * SLOTS, -1, np.int32)
-        self.after_one = np.full(n * SLOTS, -1, np.int32)
-        self.counts = np.ones((n * 5, EVENTS), np.uint64)  # four states, then the whole block
-        self.one, self.two = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        self.n = n
+        self.after_two = np.full(n * SLOTS, NONE, np.uint16)
+        self.after_one = np.full(n * SLOTS, NONE, np.uint16)
+        self.own_counts = np.ones(EVENTS * n * 4, np.int32)  # by event, state and block
+        self.all_counts = np.ones(EVENTS * n, np.int32)
+        self.blocks = n
+        self.one, self.two = np.zeros(n, np.int32), np.zeros(n, np.int32)
+        self.keep(n)
 
     def keep(self, n: int) -> None:
         """Go on with the first ``n`` blocks alone."""
-        self.rows, self.one, self.two = self.rows[:n], self.one[:n], self.two[:n]
-
-    def predict(self):
-        base = self.rows * SLOTS
-        self.at_two = base + ((self.two * 40503 + self.one * 30011) >> 3) % SLOTS
-        self.at_one = base + self.one % SLOTS
-        by_two, by_one = self.after_two[self.at_two], self.after_one[self.at_one]
-        state = (by_two >= 0).astype(np.int64) + 2 * ((by_one >= 0) & (by_one != by_two))
-        self.own, self.all = self.rows * 5 + state, self.rows * 5 + 4
-        upto = np.cumsum(3 * self.counts[self.own] + self.counts[self.all], axis=1)
+        self.n, self.rows, self.one, self.two = n, np.arange(n, dtype=np.int32), self.one[:n], self.two[:n]
+        self.base = self.rows * SLOTS
+        self.events = np.arange(EVENTS, dtype=np.int32)[:, None]
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids predicted by order 2 and order 1, and the events' cumulated counts (events x blocks)."""
+        self.at_two = self.base + ((self.two * 5 ^ self.one * 73) & (SLOTS - 1))
+        self.at_one = self.base + (self.one & (SLOTS - 1))
+        by_two, by_one = self.after_two.take(self.at_two), self.after_one.take(self.at_one)
+        self.own = self.rows + ((by_two != NONE) + 2 * (by_one != by_two)) * np.int32(self.blocks)
+        upto = self.own_counts.take(self.own + self.events * (4 * self.blocks))
+        upto *= 3
+        upto += self.all_counts.reshape(EVENTS, -1)[:, :self.n]
+        for i in range(1, EVENTS):
+            upto[i] += upto[i - 1]
         return by_two, by_one, upto
 
     def learn(self, event: np.ndarray, ids: np.ndarray) -> None:
-        self.counts[self.own, event] += np.uint64(1)
-        self.counts[self.all, event] += np.uint64(1)
+        self.own_counts[self.own + event * (4 * self.blocks)] += 1
+        self.all_counts[self.rows + event * self.blocks] += 1
         self.after_two[self.at_two] = ids
         self.after_one[self.at_one] = ids
         self.two, self.one = self.one, ids
@@ -65,6 +74,15 @@ def _lengths(n_ids: int) -> np.ndarray:
     return np.array([BLOCK_IDS] * full + [rest] * (rest > 0), np.int64)
 
 
+def _share(width: np.ndarray, upto: np.ndarray, event: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Width of one count, and the counts below and up to each block's event."""
+    n = upto.shape[1]
+    flat, at = upto.ravel(), event * n + np.arange(n)
+    below = flat.take(at - n, mode="wrap")
+    below[event == 0] = 0
+    return (width / upto[-1]).astype(np.uint64), below.astype(np.uint64), flat.take(at).astype(np.uint64)
+
+
 def encode(ids: np.ndarray) -> bytes:
     """``ids`` as block headers followed by the blocks' words."""
     if not len(ids):
@@ -73,9 +91,10 @@ def encode(ids: np.ndarray) -> bytes:
         raise ValueError(f"token ids above {MAX_ID} are not supported")
     lengths = _lengths(len(ids))
     n = len(lengths)
-    table = np.zeros(n * BLOCK_IDS, np.int64)
+    table = np.zeros(n * BLOCK_IDS, np.int32)
     table[:len(ids)] = ids
     columns = np.ascontiguousarray(table.reshape(n, BLOCK_IDS).T)
+    classes = (np.searchsorted(CLASS_STARTS[2:], columns, side="right") + 1).astype(np.int32)
     out = np.zeros((n, 2 * BLOCK_IDS + 4), np.uint32)
     size = np.zeros(n, np.int64)
     low, width = np.zeros(n, np.uint64), np.full(n, 1 << 48, np.uint64)
@@ -87,22 +106,22 @@ def encode(ids: np.ndarray) -> bytes:
         low[at] = (low[at] & np.uint64(0xFFFFFFFF)) << WORD
 
     for step in range(int(lengths[0])):
-        if len(model.rows) == n and n > 1 and step == lengths[-1]:
+        if model.n == n > 1 and step == lengths[-1]:
             model.keep(n - 1)  # the last block has ended
-        live = model.rows
-        now = columns[step][:len(live)]
+        live = model.n
+        now = columns[step, :live]
         by_two, by_one, upto = model.predict()
-        kind = np.searchsorted(CLASS_STARTS[2:], now, side="right") + 1
-        event = np.where(by_two == now, 0, np.where(by_one == now, 1, kind))
-        high = upto[live, event]
-        below = np.where(event > 0, upto[live, event - 1], np.uint64(0))
-        bits = CLASS_BITS[event]
-        raw = np.where(event > 1, now - CLASS_STARTS[event], 0).astype(np.uint64)
-        part = width[:len(live)] // upto[:, -1]
+        event = classes[step, :live].copy()
+        event[by_one == now] = 1
+        event[by_two == now] = 0
+        part, below, high = _share(width[:live], upto, event)
+        bits = CLASS_BITS.take(event)
         fine = (part * (high - below)) >> bits
-        low[:len(live)] += part * below + fine * raw
-        width[:len(live)] = fine
-        for row in np.flatnonzero(low[:len(live)] >> TOP):  # carry into the words already written
+        raw = (now - CLASS_STARTS.take(event)).astype(np.uint64)
+        raw[event < 2] = 0
+        low[:live] += part * below + fine * raw
+        width[:live] = fine
+        for row in np.flatnonzero(low[:live] >> TOP):  # carry into the words already written
             low[row] &= np.uint64((1 << 48) - 1)
             at = size[row] - 1
             while out[row, at] == 0xFFFF:
@@ -110,7 +129,7 @@ def encode(ids: np.ndarray) -> bytes:
                 at -= 1
             out[row, at] += 1
         model.learn(event, now)
-        while len(at := np.flatnonzero(width[:len(live)] < LEAST)):
+        while len(at := np.flatnonzero(width[:live] < LEAST)):
             emit(at)
             width[at] <<= WORD
     for _ in range(3):
@@ -141,23 +160,21 @@ def decode(payload: bytes) -> np.ndarray:
     code = (words[:, 0] << np.uint64(32)) | (words[:, 1] << WORD) | words[:, 2]
     at, width, model = np.full(n, 3), np.full(n, 1 << 48, np.uint64), _Model(n)
     for step in range(int(lengths[0])):
-        if len(model.rows) == n and n > 1 and step == lengths[-1]:
+        if model.n == n > 1 and step == lengths[-1]:
             model.keep(n - 1)
             code, at, width = code[:n - 1], at[:n - 1], width[:n - 1]
-        live = model.rows
         by_two, by_one, upto = model.predict()
-        part = width // upto[:, -1]
-        event = np.minimum((upto <= (code // part)[:, None]).sum(axis=1), EVENTS - 1)
-        high = upto[live, event]
-        below = np.where(event > 0, upto[live, event - 1], np.uint64(0))
-        bits = CLASS_BITS[event]
-        fine = (part * (high - below)) >> bits
+        count = code // (width / upto[-1]).astype(np.uint64)
+        event = np.minimum((upto <= count.astype(np.int64)).sum(axis=0, dtype=np.int32), EVENTS - 1)
+        part, below, high = _share(width, upto, event)
+        bits = CLASS_BITS.take(event)
+        width = (part * (high - below)) >> bits
         code = code - part * below
-        raw = np.minimum(code // fine, (np.uint64(1) << bits) - np.uint64(1))
-        code -= fine * raw
-        width = fine
-        ids = np.where(event == 0, by_two, np.where(event == 1, by_one, CLASS_STARTS[event] + raw.astype(np.int64)))
-        columns[step, :len(live)] = ids
+        raw = np.minimum(code // width, (np.uint64(1) << bits) - np.uint64(1))
+        code -= width * raw
+        ids = CLASS_STARTS.take(event) + raw.astype(np.int32)
+        ids = np.where(event == 0, by_two, np.where(event == 1, by_one, ids)).astype(np.int32)
+        columns[step, :model.n] = ids
         model.learn(event, ids)
         while len(short := np.flatnonzero(width < LEAST)):
             code[short] = (code[short] << WORD) | words[short, at[short]]

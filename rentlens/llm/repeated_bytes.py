@@ -28,13 +28,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH, GRAM = 50, 14
 REACH = LENGTH - GRAM  # starts of the strings of one anchor lie at most so far before it
 COLUMNS = LENGTH + REACH
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
 NO_ID = (1 << 63) - 1
 SIDE = REACH // 2  # a string reaches at least so far beyond its anchor on one side
@@ -189,12 +190,11 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     def pieces(batches):
         for batch in batches:
-            ids, values = np.array(batch.column(0).to_pylist(), np.int64), batch.column(1).to_pylist()
-            ends = np.cumsum([len(v) for v in values])
+            ids, ends = batch.column(0).to_numpy(), np.cumsum(pc.binary_length(batch.column(1)).to_numpy())
             at = 0
-            while at < len(values):
+            while at < len(ids):
                 stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, side="right")))
-                found = find_pieces(ids[at:stop], values[at:stop])
+                found = find_pieces(ids[at:stop], batch.column(1).slice(at, stop - at).to_pylist())
                 # One document of the slice speaks for each piece; the others are settled here.
                 found["state"] = found["doc"] > _least(found["zone"], found["doc"])
                 settled = found["state"]

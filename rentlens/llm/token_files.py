@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, tokenizer: str |
             return pa.RecordBatch.from_pydict(out, schema=schema)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), table.ids(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), table.ids(batch.column(1))):
                 ids = np.append(ids, np.uint32(end_id))
                 for i in range(0, len(ids), ROW_IDS):
                     held.append((doc_id, ids[i:i + ROW_IDS]))

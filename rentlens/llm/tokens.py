@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000  # in the younger of two generations
 SLICE = 400  # texts whose new words are encoded together
 # Characters that str.split() treats as white space and the tokenizer does not.
 NOT_SPACES = "\x1c\x1d\x1e\x1f"
@@ -25,6 +27,7 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
@@ -33,6 +36,9 @@ class WordIds(dict):
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def __missing__(self, word: str) -> bytes:
+        if (ids := self.older.get(word)) is not None:
+            self[word] = ids
+            return ids
         stem = word.rstrip(string.punctuation)
         if stem.isascii() and stem.isalpha() and not (word.islower() and stem == word):
             ids = self[stem.lower()] + (self[word[len(stem):]] if stem != word else b"")
@@ -43,8 +49,9 @@ class WordIds(dict):
 
     def learn(self, words: set[str]) -> None:
         """Encode new words together, as far as they are letters with marks at the end."""
-        stems = {w.rstrip(string.punctuation) for w in words}
-        new = [w for w in {s.lower() if s.isascii() else s for s in stems} if w.isalpha() and w not in self]
+        stems = {w.rstrip(string.punctuation) for w in words if w not in self.older}
+        new = [w for w in {s.lower() if s.isascii() else s for s in stems}
+               if w.isalpha() and w not in self and w not in self.older]
         lines = [" ".join(new[i:i + 200]) for i in range(0, len(new), 200)]
         coded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
         ids = np.array([i for line in coded for i in line.ids], "<u4")
@@ -55,25 +62,24 @@ class WordIds(dict):
                 self[word] = data[start:end]
                 start = end
 
-    def ids(self, texts: list[str | None]) -> list[np.ndarray]:
-        """All ids of each text; none for a null or blank one."""
-        out = []
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """All ids of each text in turn; none for a null or blank one."""
         for i in range(0, len(texts), SLICE):
-            if len(self) > CACHED_WORDS:
+            if len(self) > CACHED_WORDS:  # words not seen again since the last time are forgotten
+                self.older = dict(self)
                 self.clear()
-            part = [t or "" for t in texts[i:i + SLICE]]
+            part = [t or "" for t in texts.slice(i, SLICE).to_pylist()]
             words = [t.split() for t in part]
             found = [list(map(self.get, w)) for w in words]
             self.learn({w for ws, known in zip(words, found) if None in known
                         for w, ids in zip(ws, known) if ids is None})
             for text, ws, known in zip(part, words, found):
                 if any(c in text for c in NOT_SPACES):
-                    out.append(self.encode(text))
+                    yield self.encode(text)
                     continue
                 if None in known:
                     known = [self[w] if ids is None else ids for w, ids in zip(ws, known)]
-                out.append(np.frombuffer(b"".join(known), "<u4"))
-        return out
+                yield np.frombuffer(b"".join(known), "<u4")
 
 
 @lru_cache(maxsize=1)
