@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentlens.functions import (
     lower_keys,
@@ -18,7 +19,7 @@ from rentlens.functions import (
     price_is_valid,
     split_position,
 )
-from rentlens.schema import LISTING_COLUMNS, RAW_FIELDS, RAW_SCHEMA
+from rentlens.schema import LISTING_COLUMNS, RAW_SCHEMA
 from rentlens.sources.tables import spread
 
 # Reasons a landed record is rejected, in the order they are checked.
@@ -26,6 +27,20 @@ REJECT_REASONS = ["malformed", "no_id", "bad_position", "no_city", "no_region",
                   "bad_posted", "no_labels", "bad_price"]
 
 
+# Scalars are read as they are and checked after; labels keep their order only as a map.
+_TYPED_LATER = T.StructType([
+    f if isinstance(f.dataType, T.MapType) else T.StructField(f.name, T.VariantType()) for f in RAW_SCHEMA])
+
+
+def _of_type(value: Column, kind: T.DataType) -> Column:
+    """``value`` if its JSON type is that of ``kind``, else null."""
+    if isinstance(kind, T.MapType):
+        return value
+    found = F.schema_of_variant(value)
+    fits = found == "STRING" if isinstance(kind, T.StringType) else found.rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    return F.when(fits, F.try_variant_get(value, "$", kind.simpleString()))
+
+
 def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse each line with the raw record schema and flag lines that are not records.
 
@@ -35,10 +50,11 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     keep = [c for c in lines.columns if c != line_col]
-    parsed = spread(lines).select(*keep, F.json_object_keys(line).isNotNull().alias("_object"),
-                                  F.from_json(line, RAW_SCHEMA).alias("_record"))
-    obj, rec = F.col("_object"), F.col("_record")
-    fields = F.struct((~obj).alias("corrupt"), *[F.when(obj, rec[name]).alias(name) for name in RAW_FIELDS])
+    # As the only element of an array, a line with anything after its object is malformed.
+    whole = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(_TYPED_LATER), {"allowSingleQuotes": "false"})
+    parsed = spread(lines).select(*keep, F.when(F.size(whole) == 1, F.get(whole, F.lit(0))).alias("_record"))
+    rec = F.col("_record")
+    fields = F.struct(rec.isNull().alias("corrupt"), *[_of_type(rec[f.name], f.dataType).alias(f.name) for f in RAW_SCHEMA])
     # The fields come out of a generator, so later filters on them stay above
     # it instead of being pushed into the scan, which would parse each line
     # once per field they mention.

@@ -91,7 +91,7 @@ def median_rent(listings: DataFrame, cities: list[str] | None = None) -> DataFra
 
     No price band applies; null beds form a group of their own.
     """
-    chosen = filter_cities(listings.select("city", "beds", "price"), cities or MEDIAN_CITIES)
+    chosen = filter_cities(listings.select("city", "beds", "price"), MEDIAN_CITIES if cities is None else cities)
     return (chosen.withColumn("_p", _valid_price())
             .groupBy("city", "beds")
             .agg(F.count(F.lit(1)).alias("n"),
@@ -105,7 +105,7 @@ def median_rent_approx(listings: DataFrame, cities: list[str] | None = None,
     The rank error is at most ``1 / accuracy`` of the group size, and the
     result is exact for groups smaller than the sketch.
     """
-    chosen = filter_cities(listings.select("city", "beds", "price"), cities or MEDIAN_CITIES)
+    chosen = filter_cities(listings.select("city", "beds", "price"), MEDIAN_CITIES if cities is None else cities)
     return (chosen.withColumn("_p", _valid_price())
             .groupBy("city", "beds")
             .agg(F.count(F.lit(1)).alias("n"),
@@ -119,7 +119,7 @@ def median_rent_pivot(listings: DataFrame, cities: list[str] | None = None,
     Cells are keyed by city, so a missing group gives null in its own cell and
     never shifts another city's values.
     """
-    cities = cities or MEDIAN_CITIES
+    cities = MEDIAN_CITIES if cities is None else cities
     beds = beds or MEDIAN_BEDS
     spark = listings.sparkSession
     medians = median_rent(listings, cities).where(F.col("beds").isin(beds))

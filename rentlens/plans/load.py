@@ -83,14 +83,18 @@ def upsert_listings_job(spark: SparkSession, store: DataFrame, lines: DataFrame,
     return spark.read.schema(LISTING_SCHEMA).parquet(target)
 
 
-def write_table_roundtrip(df: DataFrame, table: str, location: str, fmt: str = "parquet") -> DataFrame:
-    """Write listings to a typed table, created if absent, and read it back by name.
+def write_table_roundtrip(df: DataFrame, table: str, location: str, fmt: str = "parquet",
+                          options: dict[str, str] | None = None) -> DataFrame:
+    """Write listings to the new typed table ``table`` and read it back by name.
 
-    The table is declared with the 13-column listing schema at ``location``;
-    the rows replace its contents and the read-back table is returned.
+    The table is declared with the 13-column listing schema at ``location``, with
+    the format's ``options``.  A name already taken is an error, so no call touches
+    another's rows.
     """
     spark = df.sparkSession
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LISTING_DDL}) USING {fmt} LOCATION '{location}'")
+    given = ", ".join(f"'{k}' '{v}'" for k, v in (options or {}).items())
+    spark.sql(f"CREATE TABLE {table} ({LISTING_DDL}) USING {fmt} {f'OPTIONS ({given})' if given else ''} "
+              f"LOCATION '{location}'")
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LISTING_SCHEMA.fields])
     typed.write.insertInto(table, overwrite=True)
     return spark.read.table(table)
@@ -153,7 +157,8 @@ def export_raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def table_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the listing store to a typed table and read it back under a name."""
     location = new_work_dir(spark, "table_roundtrip")
-    return write_table_roundtrip(listing_store(spark, base_dir), "listings_roundtrip", location)
+    name = f"listings_{location.rpartition('-')[2]}"
+    return write_table_roundtrip(listing_store(spark, base_dir), name, location)
 
 
 # Plain-SQL statements over table posting_lines.

@@ -49,17 +49,20 @@ def _trigger(writer, available_now: bool):
 
 def start_reject_stream(spark: SparkSession, landing_dir: str, listings: DataFrame, output_dir: str,
                         checkpoint_dir: str, files_per_batch: int | None = None,
-                        redelivery_window: str = "1 day", available_now: bool = True,
+                        available_now: bool = True,
                         file_format: str = "parquet") -> StreamingQuery:
-    """Append each invalid request (null or unknown posting) to ``output_dir`` once."""
+    """Append each invalid request (null or unknown posting) to ``output_dir`` once.
+
+    Copies are told by (seq, ingested_at), however late they land; the stream's state
+    keeps that key of every invalid request and nothing of valid ones.
+    """
     events = _toggle_stream(spark, landing_dir, files_per_batch, file_format)
-    unique = (events.withWatermark("ingested_at", redelivery_window)
-              .dropDuplicates(["seq", "ingested_at"]))
     known = listings.select(F.col("postingid").alias("_known")).distinct()
-    marked = unique.join(known, unique["postingid"] == known["_known"], "left")
+    marked = events.join(known, events["postingid"] == known["_known"], "left")
     reason = (F.when(F.col("postingid").isNull(), F.lit("missing"))
               .when(F.col("_known").isNull(), F.lit("unknown")))
-    rejects = marked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    rejects = marked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    rejects = rejects.dropDuplicates(["seq", "ingested_at"]).select(*REJECT_COLUMNS)
     writer = (rejects.writeStream.format("parquet").outputMode("append")
               .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now).start()
