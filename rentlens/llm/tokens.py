@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000  # in the younger of two generations
+CACHED_WORDS = 500_000  # in the younger of two generations
 SLICE = 400  # texts whose new words are encoded together
 # Characters that str.split() treats as white space and the tokenizer does not.
 NOT_SPACES = "\x1c\x1d\x1e\x1f"
