@@ -197,3 +197,15 @@ def favorite_city(saved: DataFrame, listings: DataFrame) -> DataFrame:
     return found.groupBy("userid").agg(
         F.min("postingid").alias("postingid"),
         F.min_by("city", "postingid").alias("city"))
+
+
+def run_sizes(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per user, the size of the current single-city run of valid toggles.
+
+    ``run_length`` counts its requests, ``postings`` the distinct postings among them
+    and ``favorites`` those toggled an odd number of times, the user's favourite set.
+    """
+    run, _ = advance_runs(valid_toggles(events, listings))
+    per_posting = run.groupBy("userid", "city", "postingid").agg(F.count("*").alias("_n"))
+    return per_posting.groupBy("userid", "city").agg(
+        F.sum("_n").alias("run_length"), F.count("*").alias("postings"), F.count_if(F.col("_n") % 2 == 1).alias("favorites"))

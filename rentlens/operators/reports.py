@@ -8,7 +8,7 @@ group; the ``*_approx`` variants use a bounded-memory quantile sketch instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions import round_half_up, weekday
@@ -282,3 +282,19 @@ def price_changes(records: DataFrame) -> DataFrame:
                     F.col("_first.posted").alias("first_posted"), F.col("_first.price").alias("first_price"),
                     F.col("_last.posted").alias("last_posted"), F.col("_last.price").alias("last_price"),
                     (F.col("_last.price") - F.col("_first.price")).alias("change")))
+
+
+def rent_trend(listings: DataFrame, band: tuple[float, float] = PRICE_BAND) -> DataFrame:
+    """In-band listings per region and week of posting: count, median price and its change in percent.
+
+    Regions are reported under their current code; weeks start on Monday in UTC.  The
+    change is from the calendar week before, null when that has no listing.
+    """
+    day = F.floor(F.unix_seconds("posted") / 86_400).cast("int")
+    monday = F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))
+    weekly = (alias_region(filter_price_band(listings.select("region", "posted", "price"), *band))
+              .groupBy("region", monday.alias("week"))
+              .agg(F.count("*").alias("n"), _percentile_disc("price", 0.5).alias("median_price")))
+    by_week = Window.partitionBy("region").orderBy("week")
+    before = F.when(F.lag("week").over(by_week) == F.date_sub("week", 7), F.lag("median_price").over(by_week))
+    return weekly.withColumn("change_pct", 100 * (F.col("median_price") / before - 1))

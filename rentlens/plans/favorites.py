@@ -67,6 +67,11 @@ def replay_favorites_job(spark: SparkSession, events: DataFrame, listings: DataF
     return spark.read.parquet(target)
 
 
+def favorites_run_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length of every user's current single-city run, which the favourites stream keeps."""
+    return fav.run_sizes(toggle_events(spark, base_dir), listing_store(spark, base_dir))
+
+
 def replay_favorites(spark: SparkSession, base_dir: str) -> DataFrame:
     """Favourite sets replayed from the folder's toggle requests, written to a fresh table."""
     return replay_favorites_job(spark, toggle_events(spark, base_dir), listing_store(spark, base_dir),

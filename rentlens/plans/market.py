@@ -62,6 +62,11 @@ def price_boxplot_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.price_boxplot_approx(listing_store(spark, base_dir))
 
 
+def rent_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly median rent per region and its change, to see whether rents rise or fall."""
+    return reports.rent_trend(listing_store(spark, base_dir))
+
+
 def posts_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.posts_by_weekday(listing_store(spark, base_dir))
 
