@@ -14,6 +14,7 @@ empty table gives no pieces.
 from __future__ import annotations
 
 import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -70,13 +71,15 @@ def tokenize(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> Data
     """(doc_id, key, ids): the curve key and the ids, as unsigned 32-bit bytes."""
 
     def rows(batches):
-        table = word_ids(tokenizer or tokenizer_file())
-        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, len(b), BATCH_ROWS)):
-            ids = [np.append(x, np.uint32(end_id)) for x in table.ids(batch.column(1))]
-            keys = hilbert_keys(np.array([place(x[:-1]) for x in ids]).reshape(-1, DIMENSIONS))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
-                ["doc_id", "key", "ids"])
+        table, end = word_ids(tokenizer or tokenizer_file()), np.array([end_id], "<u4").tobytes()
+        for batch in batches:
+            coded = table.ids(batch.column(1))
+            for i in range(0, len(batch), BATCH_ROWS):
+                ids = list(islice(coded, BATCH_ROWS))
+                keys = hilbert_keys(np.array([place(x) for x in ids]).reshape(-1, DIMENSIONS))
+                data = pa.array([x.tobytes() + end for x in ids], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(i, BATCH_ROWS), pa.array(keys, pa.int64()), data], ["doc_id", "key", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, key long, ids binary")
 

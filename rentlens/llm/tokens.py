@@ -1,85 +1,103 @@
-"""Token ids of whole texts, encoded word by word with a bounded cache."""
+"""Token ids of whole texts, encoding each distinct word once for as long as it is remembered."""
 
 from __future__ import annotations
 
 import os
 import string
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000  # in the younger of two generations
-SLICE = 400  # texts whose new words are encoded together
-# Characters that str.split() treats as white space and the tokenizer does not.
-NOT_SPACES = "\x1c\x1d\x1e\x1f"
+CACHED_WORDS = 150_000  # in the younger of two generations
+SLICE_BYTES = 2 << 20  # of text whose words are looked up together
+BREAK = "\0"  # put between words that are encoded together
+LINE_WORDS = 20
 
 
-class WordIds(dict):
-    """Word -> its ids as little-endian unsigned 32-bit bytes, filled on demand.
+class WordIds:
+    """Ids of texts as those of their words in a row, as little-endian unsigned 32-bit integers.
 
-    For tokenizers that lower-case, drop white space, never join letters with other
-    characters and mark the last token of a word, so that a text's ids are those of
-    its words in a row.
+    For tokenizers that lower-case, drop white space and never join what it parts, nor
+    letters with marks, and whose model takes ASCII letters as they are.
     """
 
     def __init__(self, path: str):
-        super().__init__()
-        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.young: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+        self.break_ids = self.encode(BREAK)
 
     def encode(self, text: str) -> np.ndarray:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def __missing__(self, word: str) -> bytes:
-        if (ids := self.older.get(word)) is not None:
-            self[word] = ids
-            return ids
-        stem = word.rstrip(string.punctuation)
-        if stem.isascii() and stem.isalpha() and not (word.islower() and stem == word):
-            ids = self[stem.lower()] + (self[word[len(stem):]] if stem != word else b"")
-        else:
-            ids = self.encode(word).tobytes()
-        self[word] = ids
-        return ids
-
-    def learn(self, words: set[str]) -> None:
-        """Encode new words together, as far as they are letters with marks at the end."""
-        stems = {w.rstrip(string.punctuation) for w in words if w not in self.older}
-        new = [w for w in {s.lower() if s.isascii() else s for s in stems}
-               if w.isalpha() and w not in self and w not in self.older]
-        lines = [" ".join(new[i:i + 200]) for i in range(0, len(new), 200)]
-        coded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.array([i for line in coded for i in line.ids], "<u4")
-        ends = np.flatnonzero(self.ends[ids]) + 1
-        if len(ends) == len(new):  # else some word is not one piece; __missing__ encodes each alone
-            data, start = ids.tobytes(), 0
-            for word, end in zip(new, (4 * ends).tolist()):
-                self[word] = data[start:end]
-                start = end
+    def _encode_all(self, words: list[str]) -> None:
+        """Encode new words: plain ones by the model alone, the others together with a break after each."""
+        tokens_of = self.tokenizer.model.tokenize
+        plain = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
+        self.young.update((w, array("I", [t.id for t in tokens_of(w)]).tobytes()) for w in plain)
+        words = [w for w in words if w not in self.young]
+        lines = [f" {BREAK} ".join(words[i:i + LINE_WORDS]) + f" {BREAK}" for i in range(0, len(words), LINE_WORDS)]
+        ids = np.array([i for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in line.ids], "<u4")
+        ends = np.flatnonzero(ids == self.break_ids[0]) if len(self.break_ids) == 1 else ()
+        if len(ends) != len(words):  # the break is no single token here, or in a word
+            self.young.update((w, self.encode(w).tobytes()) for w in words)
+            return
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self.young[word] = data[start:end]
+            start = end + 4
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of each of some distinct words."""
+        young, older = self.young, self.older
+        unseen = []
+        for word in words:
+            if word not in young:
+                if word in older:
+                    young[word] = older[word]
+                else:
+                    unseen.append(word)
+        # A word with capitals or marks at its end has the ids of its plain form, then those of the marks.
+        forms, plain = [], {}
+        for word in unseen:
+            stem = word.rstrip(string.punctuation)
+            if stem.lower().isalpha() and not (stem == word and word.islower()):
+                stem, marks = stem.lower() if stem.isascii() else stem, word[len(stem):]
+                forms.append((word, stem, marks))
+                plain |= {part: None for part in (stem, marks) if part not in young}
+            else:
+                plain[word] = None
+        self._encode_all(list(plain))
+        for word, stem, marks in forms:
+            young[word] = young[stem] + young[marks]
+        return list(map(young.__getitem__, words))
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """All ids of each text in turn; none for a null or blank one."""
-        for i in range(0, len(texts), SLICE):
-            if len(self) > CACHED_WORDS:  # words not seen again since the last time are forgotten
-                self.older = dict(self)
-                self.clear()
-            part = [t or "" for t in texts.slice(i, SLICE).to_pylist()]
-            words = [t.split() for t in part]
-            found = [list(map(self.get, w)) for w in words]
-            self.learn({w for ws, known in zip(words, found) if None in known
-                        for w, ids in zip(ws, known) if ids is None})
-            for text, ws, known in zip(part, words, found):
-                if any(c in text for c in NOT_SPACES):
-                    yield self.encode(text)
-                    continue
-                if None in known:
-                    known = [self[w] if ids is None else ids for w, ids in zip(ws, known)]
-                yield np.frombuffer(b"".join(known), "<u4")
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES, side="right")))
+            if len(self.young) > CACHED_WORDS:  # words not seen again since the last time are forgotten
+                self.young, self.older = {"": b""}, self.young
+            words = pc.ascii_split_whitespace(texts.slice(at, end - at).fill_null(""))
+            coded = words.flatten().dictionary_encode()
+            of_word = self._look_up(coded.dictionary.to_pylist())
+            table = np.frombuffer(b"".join(of_word), "<u4")
+            lengths = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
+            places = coded.indices.to_numpy()
+            counts = lengths[places]
+            ends = np.cumsum(counts)
+            shift = (np.cumsum(lengths) - lengths)[places] - (ends - counts)
+            ids = table[np.arange(counts.sum()) + np.repeat(shift, counts)]
+            bounds = np.r_[0, ends][words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
+            yield from (ids[a:b] for a, b in zip(bounds, bounds[1:]))
+            at = end
 
 
 @lru_cache(maxsize=1)
