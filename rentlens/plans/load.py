@@ -15,53 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators import normalize as N
-from rentlens.operators.upsert import latest_per_key, merge_into_store
-from rentlens.schema import LINE_SCHEMA, LISTING_COLUMNS, LISTING_DDL, LISTING_SCHEMA
+from rentlens.operators.upsert import merge_records
+from rentlens.schema import LINE_SCHEMA, LISTING_DDL, LISTING_SCHEMA, STORE_SCHEMA
 from rentlens.session import new_work_dir
 from rentlens.sources import versioned
 from rentlens.sources.jsonl import append_jsonl, read_jsonl
 from rentlens.sources.tables import listing_store, posting_lines
 
-# Among valid records of one posting id the newest posting time wins; ties go
-# to the record landed last.
-LOAD_ORDER = ["posted", "file_name", "line_no"]
-
-
-def dedupe_batch(valid: DataFrame) -> DataFrame:
-    """One listing per posting id from a batch of valid normalized records."""
-    return latest_per_key(valid, LOAD_ORDER)
-
-
-def load_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(listings, rejects) of a batch of landed lines."""
-    valid, rejects = N.split_valid_rejects(lines)
-    return dedupe_batch(valid), rejects
-
 
 def load_listings_job(spark: SparkSession, lines_path: str, output_root: str) -> DataFrame:
     """Load a table of landed lines into the listing table under ``output_root``.
 
     Reads ``lines_path`` (a Parquet table of ``file_name, line_no, line``),
     quarantines rejected lines to ``<output_root>/rejects`` and merges the
-    listings into ``<output_root>/listings`` as a new version.  Running it again
-    on the same lines publishes an identical version.  Returns the new version.
+    listings into ``<output_root>/listings`` as a new version.  Loading lines
+    again, all or some of them, changes no listing.  Returns the new version.
     """
-    lines = spark.read.schema(LINE_SCHEMA).parquet(lines_path)
-    # Both outputs read the classified lines; parse each line once for both.
-    classified = N.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        listings = dedupe_batch(N.valid_rows(classified))
-        store_root = f"{output_root.rstrip('/')}/listings"
-        current = versioned.latest_version(spark, store_root)
-        if current is not None:
-            base = spark.read.schema(LISTING_SCHEMA).parquet(current[1])
-            listings = merge_into_store(base, listings)
-        version = 1 if current is None else current[0] + 1
-        versioned.publish(N.reject_rows(classified), f"{output_root.rstrip('/')}/rejects", version)
-        target = versioned.publish(listings.select(*LISTING_COLUMNS), store_root, version)
-    finally:
-        classified.unpersist()
-    return spark.read.schema(LISTING_SCHEMA).parquet(target)
+    store_root = f"{output_root.rstrip('/')}/listings"
+    current = versioned.latest_version(spark, store_root)
+    if current is None:
+        version, store = 1, spark.createDataFrame([], STORE_SCHEMA)
+    else:
+        version, store = current[0] + 1, spark.read.schema(STORE_SCHEMA).parquet(current[1])
+    return upsert_listings_job(spark, store, spark.read.schema(LINE_SCHEMA).parquet(lines_path), output_root, version)
 
 
 def upsert_listings_job(spark: SparkSession, store: DataFrame, lines: DataFrame,
@@ -69,16 +45,18 @@ def upsert_listings_job(spark: SparkSession, store: DataFrame, lines: DataFrame,
     """Merge a batch of landed lines into ``store`` and publish the result.
 
     ``store`` is read, never written; the merged table becomes version
-    ``version`` under ``<output_root>/listings`` and the batch's rejects go to
-    ``<output_root>/rejects``.
+    ``version`` under ``<output_root>/listings``, with the file and line each row
+    came from, and the batch's rejects go to ``<output_root>/rejects``.
     """
+    root = output_root.rstrip("/")
+    # Both outputs read the classified lines; parse each line once for both.
     classified = N.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    merged, _, decided = merge_records(store, N.valid_rows(classified))
     try:
-        merged = merge_into_store(store, dedupe_batch(N.valid_rows(classified)))
-        root = output_root.rstrip("/")
         versioned.publish(N.reject_rows(classified), f"{root}/rejects", version)
-        target = versioned.publish(merged.select(*LISTING_COLUMNS), f"{root}/listings", version)
+        target = versioned.publish(merged, f"{root}/listings", version)
     finally:
+        decided.unpersist()
         classified.unpersist()
     return spark.read.schema(LISTING_SCHEMA).parquet(target)
 

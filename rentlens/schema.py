@@ -89,3 +89,9 @@ KMEANS_SEED = 1
 CRAWL_SEED = "https://www.example.org/about/sites"
 # Id of the HTML table that lists proxies.
 PROXY_TABLE_ID = "proxylisttable"
+
+# A store that lines are merged into also keeps the file and line each row came from.
+PROVENANCE = ["_file_name", "_line_no"]
+STORE_COLUMNS = LISTING_COLUMNS + PROVENANCE
+STORE_SCHEMA = T.StructType(LISTING_SCHEMA.fields + [T.StructField("_file_name", T.StringType()),
+                                                     T.StructField("_line_no", T.LongType())])

@@ -82,9 +82,3 @@ def read_all(spark: SparkSession, root: str, schema: StructType | None = None,
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(*found)
-
-
-def read_version_of(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Read one published folder (as returned by :func:`publish`)."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(folder)

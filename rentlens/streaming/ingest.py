@@ -10,10 +10,8 @@ an identical version, so a restart loses and repeats nothing; rejected lines
 go to a log with one entry per batch, read back once per batch.
 
 The store keeps, next to the 13 listing columns, the file and line each row
-came from.  A batch row replaces a store row when it is newer in
-``(posted, file_name, line_no)``, rows of the initial store counting as
-oldest at equal ``posted``; the final store is therefore the same whatever
-the batch boundaries and the order in which files arrive.
+came from (see :func:`rentlens.operators.upsert.merge_records`), so it ends up
+the same whatever the batch boundaries and the order in which files arrive.
 
 Region counts are kept incrementally: each batch adds one for every posting
 it brings in under its new region and subtracts one for the region of every
@@ -23,66 +21,20 @@ row it replaces, so the store is never rescanned.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlens.operators import normalize as N
 from rentlens.operators.reports import posts_from_counts, region_counts
-from rentlens.operators.upsert import latest_per_key
-from rentlens.schema import LINE_SCHEMA, LISTING_COLUMNS, LISTING_SCHEMA
+from rentlens.operators.upsert import merge_records
+from rentlens.schema import LINE_SCHEMA, LISTING_COLUMNS, STORE_SCHEMA
 from rentlens.sources import versioned
 
-PROVENANCE = ["_file_name", "_line_no"]
-STORE_COLUMNS = LISTING_COLUMNS + PROVENANCE
-STORE_SCHEMA = T.StructType(LISTING_SCHEMA.fields + [T.StructField("_file_name", T.StringType()),
-                                                     T.StructField("_line_no", T.LongType())])
 COUNTS_SCHEMA = T.StructType([T.StructField("region", T.StringType()), T.StructField("posts", T.LongType())])
 
 
-def _with_provenance(store: DataFrame) -> DataFrame:
-    cols = store.columns
-    out = store
-    for c in PROVENANCE:
-        if c not in cols:
-            out = out.withColumn(c, F.lit(None).cast("string" if c == "_file_name" else "bigint"))
-    return out.select(*STORE_COLUMNS)
-
-
-def _order(prefix: str = "") -> Column:
-    return F.struct(F.col(f"{prefix}posted"), F.col(f"{prefix}_file_name"), F.col(f"{prefix}_line_no"))
-
-
-def merge_lines(store: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(new store, rejected lines, region deltas, decided batch rows) for one batch.
-
-    ``store`` may carry provenance columns; rows without them count as oldest
-    at equal ``posted``.  The decided batch rows are persisted, since the other
-    three outputs read them; the caller unpersists them when done.
-    """
-    classified = N.classify_lines(lines)
-    valid, rejects = N.valid_rows(classified), N.reject_rows(classified)
-    batch = latest_per_key(valid.withColumn("_file_name", F.col("file_name"))
-                           .withColumn("_line_no", F.col("line_no")),
-                           ["posted", "file_name", "line_no"], columns=STORE_COLUMNS)
-    current = _with_provenance(store)
-    old = current.select("postingid", F.col("region").alias("_old_region"),
-                         _order().alias("_old_order"))
-    incoming = batch.withColumn("_new_order", _order())
-    # The decided batch rows are small and feed three outputs; keep them.
-    decided = incoming.join(old, "postingid", "left").persist(StorageLevel.MEMORY_AND_DISK)
-    wins = decided.where(F.col("_old_order").isNull() | (F.col("_new_order") > F.col("_old_order")))
-    replaced_keys = wins.where(F.col("_old_order").isNotNull()).select("postingid")
-    kept = current.join(replaced_keys, "postingid", "left_anti")
-    new_store = kept.unionByName(wins.select(*STORE_COLUMNS))
-    plus = wins.select(F.col("region"), F.lit(1).alias("d"))
-    minus = wins.where(F.col("_old_order").isNotNull()).select(F.col("_old_region").alias("region"),
-                                                               F.lit(-1).alias("d"))
-    deltas = plus.unionByName(minus).groupBy("region").agg(F.sum("d").cast("bigint").alias("delta"))
-    return new_store, rejects, deltas, decided
-
-
 class ListingIngest:
     """The ``foreachBatch`` function of the listing stream.
 
@@ -111,19 +63,19 @@ class ListingIngest:
             counts = region_counts((store if store is not None else self.initial_store).select("region"))
         if store is None:
             store = self.initial_store
-        # The batch's lines feed the rejects and the merge; read them once.
-        lines = lines.select(*LINE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-        new_store, rejects, deltas, decided = merge_lines(store, lines)
+        # The parsed lines feed the rejects and the merge; parse them once.
+        classified = N.classify_lines(lines.select(*LINE_SCHEMA.fieldNames())).persist(StorageLevel.MEMORY_AND_DISK)
+        new_store, deltas, decided = merge_records(store, N.valid_rows(classified))
         new_counts = (counts.select("region", F.col("posts").alias("delta"))
                       .unionByName(deltas).groupBy("region")
                       .agg(F.sum("delta").cast("bigint").alias("posts"))
                       .where(F.col("posts") != 0))
-        versioned.publish(rejects.select("file_name", "line_no", "reason", "line"), self.rejects_root, version)
+        versioned.publish(N.reject_rows(classified).select("file_name", "line_no", "reason", "line"), self.rejects_root, version)
         if self.keep_counts:
             versioned.publish(new_counts, self.counts_root, version)
         versioned.publish(new_store, self.store_root, version)
         decided.unpersist()
-        lines.unpersist()
+        classified.unpersist()
 
 
 def number_lines(text_rows: DataFrame) -> DataFrame:

@@ -119,6 +119,16 @@ def test_load_is_idempotent(spark, scratch):
     assert_same_rows(second.collect(), rows)
 
 
+def test_loading_an_earlier_file_again_changes_nothing(spark, scratch):
+    # Two made-up records of one posting and time; the later file's price counts.
+    for name, price in (("a.jl", "$100"), ("b.jl", "$200")):
+        spark.createDataFrame([(name, 1, RECORD.replace("$1450", price))], "file_name string, line_no bigint, line string"
+                              ).write.parquet(f"{scratch}/{name}")
+    prices = [load.load_listings_job(spark, f"{scratch}/{name}", f"{scratch}/out").first().price
+              for name in ("a.jl", "b.jl", "a.jl")]
+    assert prices == [100.0, 200.0, 200.0]
+
+
 def test_upsert_twice_equals_once(spark, scratch):
     base = data_dir("sf0.001")
     store = load.listing_store(spark, base)
