@@ -298,3 +298,24 @@ def rent_trend(listings: DataFrame, band: tuple[float, float] = PRICE_BAND) -> D
     by_week = Window.partitionBy("region").orderBy("week")
     before = F.when(F.lag("week").over(by_week) == F.date_sub("week", 7), F.lag("median_price").over(by_week))
     return weekly.withColumn("change_pct", 100 * (F.col("median_price") / before - 1))
+
+
+def neighborhood_rent(listings: DataFrame, band: tuple[float, float] = PRICE_BAND) -> DataFrame:
+    """Each in-band listing's price against the median of listings of its size nearby.
+
+    Nearby are the listing's own cell of a hundredth of a degree and the eight around
+    it; cells don't wrap around at 180 degrees.  Each listing is sent to the nine cells
+    it counts in, where prices are combined before the shuffle, so no listings are
+    paired.  Listings without bedrooms or a position on the globe are left out.
+    """
+    placed = (filter_price_band(listings.select("postingid", "beds", "latitude", "longitude", "price"), *band)
+              .where(F.col("beds").isNotNull() & ~F.isnan("beds") & F.col("latitude").between(-90, 90)
+                     & F.col("longitude").between(-180, 180))
+              .select("postingid", "beds", "price", F.floor(F.col("latitude") * 100).alias("row"),
+                      F.floor(F.col("longitude") * 100).alias("column")))
+    around = (placed.select("beds", "price", "column", F.explode(F.sequence(F.col("row") - 1, F.col("row") + 1)).alias("row"))
+              .select("beds", "price", "row", F.explode(F.sequence(F.col("column") - 1, F.col("column") + 1)).alias("column")))
+    medians = around.groupBy("beds", "row", "column").agg(
+        F.count("*").alias("comparables"), _percentile_disc("price", 0.5).alias("median_price"))
+    return placed.join(medians, ["beds", "row", "column"]).select(
+        "postingid", "comparables", "median_price", (F.col("price") / F.col("median_price")).alias("ratio"))

@@ -67,6 +67,11 @@ def rent_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.rent_trend(listing_store(spark, base_dir))
 
 
+def neighborhood_rent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listing's rent against like listings nearby, to spot bargains and fake offers."""
+    return reports.neighborhood_rent(listing_store(spark, base_dir))
+
+
 def posts_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.posts_by_weekday(listing_store(spark, base_dir))
 

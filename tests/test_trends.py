@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import math
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -28,3 +30,18 @@ def test_run_sizes_agree_with_the_replay(spark):
     replayed = {r.userid: r["count"] for r in favorites.replay_favorites(events, listings).groupBy("userid").count().collect()}
     assert {u: r.favorites for u, r in sizes.items() if r.favorites} == replayed
     assert all(r.favorites <= r.postings <= r.run_length for r in sizes.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_neighborhood_rent_matches_all_pairs(spark, scale):
+    listings = listing_store(spark, data_dir(scale))
+    placed = [(r.postingid, r.beds, r.price, math.floor(r.latitude * 100), math.floor(r.longitude * 100))
+              for r in listings.where("price > 0 AND price <= 5000 AND beds = beds AND NOT isnan(beds) AND abs(latitude) <= 90 "
+                                      "AND abs(longitude) <= 180").collect()]
+    expected = []
+    for postingid, beds, price, row, column in placed:
+        near = sorted(p for _, b, p, y, x in placed if b == beds and abs(y - row) <= 1 and abs(x - column) <= 1)
+        median = near[(len(near) - 1) // 2]
+        expected.append((postingid, len(near), median, price / median))
+    assert sorted(map(tuple, reports.neighborhood_rent(listings).collect())) == sorted(expected)
+    assert any(n > 1 for _, n, _, _ in expected)
