@@ -21,6 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.session import new_work_dir
+from rentlens.sources.tables import number_rows
+
 WINDOW = 10
 SHARD_WORDS = 1_000_000
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -198,23 +201,44 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, max
     """``docs`` without hit spans, and without documents of which more than ``max_coverage`` of the words are hit.
 
     All columns are kept; ``text`` loses the characters from the first to the last
-    word of each span.
+    word of each span.  Spans of all automata are found on the whole text and merged
+    before a document is judged and cut, so the result does not depend on ``shard_words``.
     """
-    context = docs.sparkSession.sparkContext
-    for automaton in _automata(items, window, shard_words):
-        docs = _remove_with(docs, context.broadcast(automaton), max_coverage)
-    return docs
-
-
-def _remove_with(docs: DataFrame, automaton, max_coverage: float) -> DataFrame:
-    at = docs.columns.index("text")
+    spark = docs.sparkSession
+    automata = [spark.sparkContext.broadcast(a) for a in _automata(items, window, shard_words)]
+    if len(automata) == 1:
+        return docs.mapInArrow(_cutter(docs.columns.index("text"), max_coverage, automata[0]), docs.schema)
+    # Each automaton has tasks of its own, so that no worker holds several; rows are told apart by number.
+    frame = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    frame = number_rows(frame, new_work_dir(spark, "benchmark-passages"))
+    texts = frame.select(F.col("row_number").alias("doc_id"), F.col("doc.text").alias("text"))
+    hits = reduce(DataFrame.union, [_scan_with(texts, a).where(F.size("spans") > 0) for a in automata])
+    hits = hits.groupBy(F.col("doc_id").alias("row_number")).agg(F.flatten(F.collect_list("spans")).alias("hits"))
+    found = frame.join(hits, "row_number", "left").select("doc.*", "hits")
+    return found.mapInArrow(_cutter(docs.columns.index("text"), max_coverage), docs.schema)
+
+
+def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Disjoint spans, in order, of the positions that any of ``spans`` covers."""
+    merged: list[tuple[int, int]] = []
+    for first, last in sorted(spans):
+        if merged and first <= merged[-1][1] + 1:
+            first, last = merged[-1][0], max(merged.pop()[1], last)
+        merged.append((first, last))
+    return merged
+
+
+def _cutter(at: int, max_coverage: float, automaton=None):
+    """Cuts the text in column ``at`` by the spans of ``automaton``, or by those in a last column, which goes."""
 
     def rows(batches):
         for batch in batches:
             texts, keep = [], []
-            for text in batch.column(at).to_pylist():
-                words = words_of(text)
-                spans, _ = automaton.value.scan(words)
+            hits = [None] * len(batch) if automaton else batch.column(batch.num_columns - 1).to_pylist()
+            for text, hit in zip(batch.column(at).to_pylist(), hits):
+                words = words_of(text) if automaton or hit else []
+                spans = automaton.value.scan(words)[0] if automaton else merge_spans(
+                    [(s["first"], s["last"]) for s in hit or []])
                 keep.append(sum(b - a + 1 for a, b in spans) <= max_coverage * len(words))
                 if spans and keep[-1]:
                     places, parts, done = [m.span() for m in WORD.finditer(_lower_marks(text))], [], 0
@@ -223,10 +247,12 @@ def _remove_with(docs: DataFrame, automaton, max_coverage: float) -> DataFrame:
                         done = places[b][1]
                     text = "".join(parts) + text[done:]
                 texts.append(text)
+            if not automaton:
+                batch = batch.select(range(batch.num_columns - 1))
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).filter(
                 pa.array(keep, pa.bool_()))
 
-    return docs.mapInArrow(rows, docs.schema)
+    return rows
 
 
 def _lower_marks(text: str) -> str:

@@ -70,6 +70,14 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def number_rows(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` with a unique ``row_number``, for rows whose own ids may be null or repeated.
+
+    Written to the new ``folder``, so that every later read sees the same numbers.
+    """
+    return materialize(df.withColumn("row_number", F.monotonically_increasing_id()), folder)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` split over at least as many partitions as the cluster has cores.
 
