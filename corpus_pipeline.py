@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rentlens.llm import curve_packing, decontaminate, line_quality, secret_ledger, simhash
 from rentlens.session import new_work_dir
-from rentlens.sources.tables import materialize, read_table
+from rentlens.sources.tables import materialize, number_rows, read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LEAST_QUALITY = 0.3
@@ -25,10 +25,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.select(COLUMNS).join(first, "doc_id", "left_semi")
+    """The first document of each near-duplicate group: one row, also where ids are null or repeated."""
+    rows = number_rows(docs.select(COLUMNS), new_work_dir(spark, "near-duplicates"))
+    groups = simhash.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    members = rows.select("row_number", "doc_id").join(
+        groups.select(F.col("doc_id").alias("row_number"), "component_id"), "row_number")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_number")
+    return rows.join(first, "row_number", "left_semi").select(COLUMNS)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +45,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Documents with credentials masked."""
     ledger = new_work_dir(spark, "secret-ledger")
     secret_ledger.create_ledger(spark, ledger)
-    found = secret_ledger.scan(docs, "doc_id", ledger).where(F.size("spans") > 0).select("doc_id", "spans")
-    masked = docs.select(COLUMNS).join(found, "doc_id", "left").withColumn(
+    # Spans belong to a content, whatever the ids of the rows that hold it.
+    found = (secret_ledger.scan(docs, "doc_id", ledger).where(F.size("spans") > 0).select("blob", "spans")
+             .dropDuplicates(["blob"]))
+    contents = docs.select(*COLUMNS, F.sha2(F.col("text").cast("binary"), 256).alias("blob"))
+    masked = contents.join(found, "blob", "left").withColumn(
         "text", F.when(F.col("spans").isNotNull(), secret_ledger.redact(F.col("text"), F.col("spans"))).otherwise(F.col("text")))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(COLUMNS)
 
