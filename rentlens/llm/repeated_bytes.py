@@ -21,14 +21,14 @@ number follows the size of the corpus.  Copies inside a batch are combined befor
 the shuffle, so a passage in a third of all documents stays small.
 
 Null texts count as empty.  Null ids come after all others.  Rows that share an id
-do not remove each other's text.  An empty table gives no rows.
+do not remove each other's text; a number beside the id tells their texts apart.  It
+is zero for all others and so takes next to no room.  An empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +39,8 @@ SHARD_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
 NO_ID = (1 << 63) - 1
 SIDE = REACH // 2  # a string reaches at least so far beyond its anchor on one side
-PIECE = {"doc": "<i8", "zone": "<u8", "anchor": "<u4", "left": "<u2", "right": "<u2", "start": "<u4", "more": "u1", "back": "u1"}
-SPAN = {"doc": "<i8", "start": "<u4", "size": "<u4"}
+PIECE = {"doc": "<i8", "variant": "<u8", "zone": "<u8", "anchor": "<u4", "left": "<u2", "right": "<u2", "start": "<u4", "more": "u1", "back": "u1"}
+SPAN = {"doc": "<i8", "variant": "<u8", "start": "<u4", "size": "<u4"}
 OPEN = SPAN | {"anchor": "<u4", "back": "u1"}
 
 
@@ -86,7 +86,7 @@ def _grams(data: np.ndarray, length: int) -> np.ndarray:
         return out ^ (out >> np.uint64(30))
 
 
-def find_pieces(ids: np.ndarray, texts: list[bytes]) -> dict[str, np.ndarray]:
+def find_pieces(ids: np.ndarray, variants: np.ndarray, texts: list[bytes]) -> dict[str, np.ndarray]:
     """All strings of the documents as pieces: runs of ``more`` + 1 starts with one anchor, ``back`` bytes on."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -119,7 +119,7 @@ def find_pieces(ids: np.ndarray, texts: list[bytes]) -> dict[str, np.ndarray]:
         zone = (strings[first] * np.uint64(31) ^ strings[last]) + (last - first).astype(np.uint64)
     sides = _grams(data, GRAM + SIDE).astype(np.uint16)
     return {"left": sides[np.maximum(at[first] - SIDE, 0)], "right": sides[np.minimum(at[first], len(sides) - 1)],
-            "doc": ids[doc], "zone": zone, "anchor": (lowest[first] >> np.uint64(32)).astype(np.uint32),
+            "doc": ids[doc], "variant": variants[doc], "zone": zone, "anchor": (lowest[first] >> np.uint64(32)).astype(np.uint32),
             "start": first - begin[doc], "more": last - first, "back": at[first] - first}
 
 
@@ -170,13 +170,30 @@ def shared_strings(table: np.ndarray, docs: np.ndarray, first: np.ndarray, last:
     return found
 
 
-def _spans(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, n_groups: int, fields=SPAN, **more) -> pa.RecordBatch:
-    return _packed("part", _part(docs, n_groups), {"doc": docs, "start": starts, "size": sizes, **more}, fields)
+def _spans(s: dict[str, np.ndarray], n_groups: int, fields=SPAN) -> pa.RecordBatch:
+    return _packed("part", _part(s["doc"], s["variant"], n_groups), s, fields)
 
 
-def _part(docs: np.ndarray, n: int) -> np.ndarray:
+def _part(docs: np.ndarray, variants: np.ndarray, n: int) -> np.ndarray:
     """Part of a document; the same as :func:`remove_repeated` gives its text."""
-    return (docs % n).astype(np.int32)
+    return np.where(docs == NO_ID, variants % np.uint64(n), docs % n).astype(np.int32)
+
+
+def number_variants(ids: np.ndarray, texts: list[bytes], part: int, n: int) -> np.ndarray:
+    """For each row of a part, which of the different texts of its id it holds, in byte order.
+
+    Texts without an id are spread over all ``n`` parts; their numbers tell the part too.
+    """
+    out = np.zeros(len(ids), np.uint64)
+    _, at, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    before, number = None, 0
+    for i in sorted(np.flatnonzero(counts[at] > 1).tolist(), key=lambda i: (ids[i], texts[i])):
+        if before is not None and ids[i] == ids[before]:
+            number += texts[i] != texts[before]
+        else:
+            number = 0
+        out[i], before = number, i
+    return np.where(ids == NO_ID, out * np.uint64(n) + np.uint64(part), out)
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
@@ -186,24 +203,33 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = int(total // SHARD_BYTES) + 1
     piece_fields = PIECE | {"state": "u1"}
-    _, piece_ddl = _schema("shard", piece_fields)
-
-    def pieces(batches):
-        for batch in batches:
-            ids, ends = batch.column(0).to_numpy(), np.cumsum(pc.binary_length(batch.column(1)).to_numpy())
-            at = 0
-            while at < len(ids):
-                stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, side="right")))
-                found = find_pieces(ids[at:stop], batch.column(1).slice(at, stop - at).to_pylist())
-                # One document of the slice speaks for each piece; the others are settled here.
-                found["state"] = found["doc"] > _least(found["zone"], found["doc"])
-                settled = found["state"]
-                shard = np.where(settled, -1 - _part(found["doc"], n), found["anchor"] % n).astype(np.int32)
-                if len(shard):
-                    for name in ("zone", "anchor", "left", "right", "back"):  # of no more use; zeros travel light
-                        found[name] = np.where(settled, 0, found[name])
-                    yield _packed("shard", shard, found, piece_fields)
-                at = stop
+    piece_schema, piece_ddl = _schema("shard", piece_fields)
+
+    def rows_of(key, group):
+        """Ids, variants and texts of a part."""
+        ids, held = group.column("doc_id").to_numpy(), group.column("text").to_pylist()
+        return ids, number_variants(ids, held, key[0].as_py(), n), held
+
+    def pieces(key, group):
+        ids, variants, held = rows_of(key, group)
+        # Equal rows lose the same bytes, so one of them is enough.
+        _, once = np.unique(np.stack([ids.view(np.uint64), variants]), axis=1, return_index=True)
+        once.sort()
+        ids, variants, held = ids[once], variants[once], [held[i] for i in once]
+        ends, at, out = np.cumsum([len(t) for t in held]), 0, []
+        while at < len(ids):
+            stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, side="right")))
+            found = find_pieces(ids[at:stop], variants[at:stop], held[at:stop])
+            # One document of the slice speaks for each piece; the others are settled here.
+            found["state"] = found["doc"] > _least(found["zone"], found["doc"])
+            settled = found["state"]
+            shard = np.where(settled, -1 - _part(found["doc"], found["variant"], n), found["anchor"] % n).astype(np.int32)
+            if len(shard):
+                for name in ("zone", "anchor", "left", "right", "back"):  # of no more use; zeros travel light
+                    found[name] = np.where(settled, 0, found[name])
+                out.append(_packed("shard", shard, found, piece_fields))
+            at = stop
+        return pa.Table.from_batches(out, piece_schema)
 
     open_fields = OPEN | {"more": "u1", "open": "u1"}
 
@@ -218,21 +244,22 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             unsettled = ~done & several
         keep = done | unsettled
         p = {k: v[keep] for k, v in p.items()}
-        batch = _spans(p["doc"], p["start"], p["more"].astype(np.uint32) + LENGTH, n, open_fields, anchor=p["anchor"],
-                       back=p["back"], more=p["more"], open=unsettled[keep])
-        return pa.Table.from_batches([batch])
+        p |= {"size": p["more"].astype(np.uint32) + LENGTH, "open": unsettled[keep]}
+        return pa.Table.from_batches([_spans(p, n, open_fields)])
 
     table_fields = SPAN | {"anchor": "<u4", "more": "u1", "back": "u1", "bytes": f"V{COLUMNS}"}
 
-    def look_up(_, group, spans):
+    def look_up(key, group, spans):
         """The bytes of the pieces still open, laid out around their anchors."""
         s = _unpacked(spans, open_fields)
         s = {k: v[s["open"] == 1] for k, v in s.items()}
-        held = dict(zip(group.column("doc_id").to_pylist(), group.column("text").to_pylist()))
+        ids, variants, texts_held = rows_of(key, group)
+        held = dict(zip(zip(ids.tolist(), variants.tolist()), texts_held))
         rows = bytearray(COLUMNS * len(s["doc"]))
-        for i, (doc, start, size, back) in enumerate(zip(*(s[k].tolist() for k in ("doc", "start", "size", "back")))):
+        places = zip(*(s[k].tolist() for k in ("doc", "variant", "start", "size", "back")))
+        for i, (doc, variant, start, size, back) in enumerate(places):
             at = i * COLUMNS + REACH - back
-            rows[at:at + size] = held[doc][start:start + size]
+            rows[at:at + size] = held[doc, variant][start:start + size]
         s["bytes"] = np.frombuffer(bytes(rows), f"V{COLUMNS}")
         return pa.Table.from_batches([_packed("shard", (s["anchor"] % n).astype(np.int32), s, table_fields)])
 
@@ -244,16 +271,21 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         found = shared_strings(t["bytes"].view(np.uint8).reshape(-1, COLUMNS), t["doc"], first, first + t["more"])
         piece, column = np.nonzero(found)
         starts = t["start"][piece] + column - first[piece]
-        return pa.Table.from_batches([_spans(t["doc"][piece], starts, np.full(len(piece), LENGTH), n)])
+        return pa.Table.from_batches([_spans({"doc": t["doc"][piece], "variant": t["variant"][piece], "start": starts,
+                                              "size": np.full(len(piece), LENGTH)}, n)])
 
-    def cut(_, group, spans):
+    def cut(key, group, spans):
         s = _unpacked(spans, SPAN)
-        order = np.lexsort((s["start"], s["doc"]))
-        doc, start = s["doc"][order], s["start"][order].astype(np.int64)
+        order = np.lexsort((s["variant"], s["doc"]))
+        doc, variant, start = s["doc"][order], s["variant"][order], s["start"][order].astype(np.int64)
         end = start + s["size"][order]
+        firsts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (variant[1:] != variant[:-1])][:len(doc)])
+        ranges = dict(zip(zip(doc[firsts].tolist(), variant[firsts].tolist()),
+                          zip(firsts.tolist(), [*firsts[1:].tolist(), len(doc)])))
         out = []
-        for doc_id, text in zip(group.column("doc_id").to_pylist(), group.column("text").to_pylist()):
-            a, b = np.searchsorted(doc, doc_id), np.searchsorted(doc, doc_id, side="right")
+        ids, variants, held = rows_of(key, group)
+        for doc_id, number, text in zip(ids.tolist(), variants.tolist(), held):
+            a, b = ranges.get((doc_id, number), (0, 0))
             marks = np.zeros(len(text) + 1, np.int32)
             np.add.at(marks, start[a:b], 1)
             np.add.at(marks, end[a:b], -1)
@@ -265,16 +297,17 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, [pa.int64()] * 4 + [pa.binary()])],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    # The texts are dealt out once; both uses below share that shuffle.
-    parts = texts.withColumn("part", F.pmod("doc_id", F.lit(n)).cast("int")).groupBy("part")
-    judged = texts.mapInArrow(pieces, piece_ddl).groupBy("shard").applyInArrow(settle, _schema("part", open_fields)[1])
+    # The texts are dealt out once; all uses below share that shuffle.
+    place = F.when(F.col("doc_id") == NO_ID, F.xxhash64("text")).otherwise(F.col("doc_id"))
+    parts = texts.withColumn("part", F.pmod(place, F.lit(n)).cast("int")).groupBy("part")
+    judged = parts.applyInArrow(pieces, piece_ddl).groupBy("shard").applyInArrow(settle, _schema("part", open_fields)[1])
     still_open = parts.cogroup(judged.groupBy("part")).applyInArrow(look_up, _schema("shard", table_fields)[1])
     more = still_open.groupBy("shard").applyInArrow(compare, span_ddl)
 
     def final_only(batches):
         for batch in batches:
             s = _unpacked(batch, open_fields)
-            yield _spans(*(s[k][s["open"] == 0] for k in SPAN), n)
+            yield _spans({k: s[k][s["open"] == 0] for k in SPAN}, n)
 
     spans = judged.mapInArrow(final_only, span_ddl).union(more)
     return parts.cogroup(spans.groupBy("part")).applyInArrow(
