@@ -30,7 +30,10 @@ SAMPLES = 512
 PERIOD = 4096  # steps after which the table repeats
 OFFSET = 0x5DEECE66D  # of the sampled steps, modulo their distance
 PIECE = 1 << 16
-BANDS, BAND_SAMPLES = 24, 6
+# Likeness falls much faster than edit distance grows: to about 0.27 at 20% edits, where
+# unrelated texts have 0.1.  Bands this narrow brought all of 100 such pairs together
+# (24 bands of 6 samples: 48), and two in five unrelated pairs.
+BANDS, BAND_SAMPLES = 48, 3
 WALKS = 4  # that a search tries
 
 
@@ -140,14 +143,18 @@ def bands_of(prints: pa.Array) -> pa.Array:
     return pa.array([bands(p) for p in prints.to_pylist()], pa.list_(pa.int64()))
 
 
-def near_texts(queries: DataFrame, docs: DataFrame, least: float = 0.8, edits: float = 0.2) -> DataFrame:
+def near_texts(queries: DataFrame, docs: DataFrame, least: float = 0.0, edits: float = 0.2) -> DataFrame:
     """(query_id, doc_id, likeness, distance): documents within ``edits`` per character of a query.
 
     ``queries`` and ``docs`` hold doc_id and text.  Candidates share a band of one of
-    the walks; they are verified by the likeness of those fingerprints and then by the
-    edit distance of the texts.  Copies are compared once: pairs are of the smallest
-    id of each distinct text, on both sides.
+    the walks and have lengths that allow so few edits; the edit distance of the texts
+    decides.  ``least`` also leaves out pairs of less likeness, which is faster but
+    loses near texts.  Copies are compared once: pairs are of the smallest id of each
+    distinct text, on both sides.
     """
+    def allowed(one: Column, other: Column) -> Column:
+        return F.floor(F.greatest(one, other) * edits)
+
     def classes(frame: DataFrame, name: str) -> DataFrame:
         return frame.groupBy(F.coalesce("text", F.lit("")).alias(f"{name}_text")).agg(F.min("doc_id").alias(name))
 
@@ -156,14 +163,16 @@ def near_texts(queries: DataFrame, docs: DataFrame, least: float = 0.8, edits: f
     def candidates(walk: int) -> DataFrame:
         keyed = []
         for frame, name in ((left, "query_id"), (right, "doc_id")):
-            prints = frame.select(name, fingerprint_of(f"{name}_text", walk).alias(f"{name}_print"))
+            prints = frame.select(name, F.length(f"{name}_text").alias(f"{name}_length"),
+                                  fingerprint_of(f"{name}_text", walk).alias(f"{name}_print"))
             keyed.append(prints.select("*", F.explode(bands_of(f"{name}_print")).alias("band")))
-        return (keyed[0].join(keyed[1], "band").where("query_id != doc_id").dropDuplicates(["query_id", "doc_id"])
+        one, other = F.col("query_id_length"), F.col("doc_id_length")
+        return (keyed[0].join(keyed[1], "band").where("query_id != doc_id")
+                .where(F.abs(one - other) <= allowed(one, other)).dropDuplicates(["query_id", "doc_id"])
                 .select("query_id", "doc_id", likeness_of("query_id_print", "doc_id_print").alias("likeness")))
 
     pairs = (reduce(DataFrame.union, map(candidates, range(WALKS))).groupBy("query_id", "doc_id")
              .agg(F.max("likeness").alias("likeness")).where(F.col("likeness") >= least))
-    allowed = F.floor(F.greatest(F.length("query_id_text"), F.length("doc_id_text")) * edits)
     return (pairs.join(left, "query_id").join(right, "doc_id")
             .withColumn("distance", F.levenshtein("query_id_text", "doc_id_text"))
-            .where(F.col("distance") <= allowed).select("query_id", "doc_id", "likeness", "distance"))
+            .where(F.col("distance") <= allowed(F.length("query_id_text"), F.length("doc_id_text"))).select("query_id", "doc_id", "likeness", "distance"))
