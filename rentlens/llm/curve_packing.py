@@ -60,10 +60,14 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 
 def place(ids: np.ndarray) -> np.ndarray:
-    """Grid point of a document: signed sums of its hashed ids, scaled to unit variance."""
-    hashed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    sums = np.array([np.count_nonzero(hashed >> np.uint64(40 + i) & np.uint64(1)) for i in range(DIMENSIONS)])
-    spread = (2 * sums - len(ids)) / np.sqrt(max(len(ids), 1))
+    """Grid point of a document: signed sums of its hashed ids, over the norm of their counts.
+
+    Equal wording has one point at any length.
+    """
+    different, counts = np.unique(ids, return_counts=True)
+    hashed = different.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    sums = np.array([counts[(hashed >> np.uint64(40 + i) & np.uint64(1)).astype(bool)].sum() for i in range(DIMENSIONS)])
+    spread = (2 * sums - len(ids)) / max(np.sqrt(np.square(counts).sum()), 1)
     return np.clip((spread / 16 + 0.5) * (1 << BITS), 0, (1 << BITS) - 1)
 
 
