@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm import (
-    curve_packing, decontaminate, host_trust, line_quality, repeated_bytes, secret_ledger, simhash, token_files)
+    curve_packing, decontaminate, host_trust, line_quality, repeated_bytes, secret_ledger, sentence_pieces, simhash,
+    token_files)
 from rentlens.session import new_work_dir
 from rentlens.sources.tables import read_table
 
@@ -77,3 +78,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of the corpus lies in sequences of at most 2048."""
     return curve_packing.pack(read_table(spark, folder, "documents"), end_id=1).drop("ids")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    found = sentence_pieces.decode(sentence_pieces.encode(read_table(spark, folder, "documents")))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
