@@ -5,12 +5,12 @@ Each job has the signature ``(spark, folder) -> DataFrame`` and reads whole tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.llm import (
-    curve_packing, decontaminate, host_trust, line_quality, repeated_bytes, secret_ledger, sentence_pieces, simhash,
-    token_files)
+    curve_packing, dataset_manifest, decontaminate, host_trust, line_quality, periodic_runs, repeated_bytes, secret_ledger,
+    sentence_pieces, simhash, token_files)
 from rentlens.session import new_work_dir
 from rentlens.sources.tables import read_table
 
@@ -86,3 +86,24 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the longest one, and digests of all and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs)
+    # Of equally long runs the first, then that of the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    found = found.select("doc_id", "runs", "collapsed", longest.alias("top"))
+    start, length, period = -F.col("top.col2"), F.col("top.length"), -F.col("top.col3")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+                        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+                        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+                        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def manifest_report(docs: DataFrame, received: Column) -> DataFrame:
+    """Per document, its place in the dataset's manifest and whether the row as received agrees with it."""
+    found = dataset_manifest.prove(docs, received)
+    return found.select("doc_id", "leaf", "subroot", "root", dataset_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+                        "folded_root", "verified")
