@@ -29,7 +29,8 @@ REJECT_REASONS = ["malformed", "no_id", "bad_position", "no_city", "no_region",
 
 # Scalars are read as they are and checked after; labels keep their order only as a map.
 _TYPED_LATER = T.StructType([
-    f if isinstance(f.dataType, T.MapType) else T.StructField(f.name, T.VariantType()) for f in RAW_SCHEMA])
+    f if isinstance(f.dataType, T.MapType) else T.StructField(f.name, T.VariantType()) for f in RAW_SCHEMA]
+    + [T.StructField("_end", T.StringType())])
 
 
 def _of_type(value: Column, kind: T.DataType) -> Column:
@@ -50,9 +51,14 @@ def parse_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     keep = [c for c in lines.columns if c != line_col]
-    # As the only element of an array, a line with anything after its object is malformed.
-    whole = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(_TYPED_LATER), {"allowSingleQuotes": "false"})
-    parsed = spread(lines).select(*keep, F.when(F.size(whole) == 1, F.get(whole, F.lit(0))).alias("_record"))
+    # Read as the first of two array elements, the second a mark of this very line: with
+    # anything else after its object, the line is malformed or the mark is not found in place.
+    mark = F.xxhash64(line).cast("string")
+    whole = F.from_json(F.concat(F.lit("["), line, F.lit(',{"_end":"'), mark, F.lit('"}]')),
+                        T.ArrayType(_TYPED_LATER), {"allowSingleQuotes": "false"})
+    alone = lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == mark), F.get(found, F.lit(0)))
+    # Bound once as an array's only element, so that each line is parsed once.
+    parsed = spread(lines).select(*keep, F.get(F.transform(F.array(whole), alone), F.lit(0)).alias("_record"))
     rec = F.col("_record")
     fields = F.struct(rec.isNull().alias("corrupt"), *[_of_type(rec[f.name], f.dataType).alias(f.name) for f in RAW_SCHEMA])
     # The fields come out of a generator, so later filters on them stay above

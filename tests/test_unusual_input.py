@@ -18,6 +18,9 @@ from rentlens.streaming.toggles import start_reject_stream
      {"postingid": None, "price": None, "city": None, "beds": None, "region": "CA-ON"}),
     ('{"postingid": "7", "beds": 2, "baths": 1.5, "labels": {"b": 1, "a": 1}}', False,
      {"postingid": "7", "beds": 2.0, "baths": 1.5, "labels": {"b": 1, "a": 1}}),
+    ('{"postingid": "7"}]', True, {"postingid": None}),
+    ('{"postingid": "7", "city": "x"}] junk', True, {"postingid": None}),
+    ('{"postingid": "7"},{"_end":"1"}]', True, {"postingid": None}),
     ('{"postingid": "7"} junk', True, {"postingid": None}),
     ('{"postingid": "7"} {"postingid": "8"}', True, {"postingid": None}),
     ('{"postingid": "7"}, {"postingid": "8"}', True, {"postingid": None}),
