@@ -127,6 +127,16 @@ def odd_toggles(run: DataFrame) -> DataFrame:
     return counts.where(F.col("_n") % 2 == 1).select("userid", "postingid")
 
 
+def saved_at(events: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each user's favourites with the time of the request that put them into the set.
+
+    The newest toggle of a favourite is the one that added it.
+    """
+    run, _ = advance_runs(valid_toggles(events, listings))
+    counts = run.groupBy("userid", "postingid").agg(F.count("*").alias("_n"), F.max("_k")["ts"].alias("saved_at"))
+    return counts.where(F.col("_n") % 2 == 1).drop("_n")
+
+
 def replay_favorites(events: DataFrame, listings: DataFrame, valid: DataFrame | None = None) -> DataFrame:
     """Each user's favourite set after replaying their valid toggles in (ts, seq) order.
 

@@ -228,14 +228,14 @@ PARSE_POSTED_SQL = PARSED_LINES_SQL + """
 SELECT file_name, line_no, posted_ts AS posted FROM c WHERE NOT corrupt
 """
 
-_NORMALIZED_COLUMNS = """
+NORMALIZED_COLUMNS_SQL = """
 postingid, posted_ts AS posted, lower(region) AS region, image, url,
 list_transform(label_keys, lambda k: lower(k)) AS labels, beds, baths, lower(city) AS city,
 latitude, longitude, title, price_num AS price
 """
 
 NORMALIZE_LISTINGS_SQL = PARSED_LINES_SQL + (
-    "SELECT file_name, line_no, " + _NORMALIZED_COLUMNS + " FROM c WHERE reason IS NULL")
+    "SELECT file_name, line_no, " + NORMALIZED_COLUMNS_SQL + " FROM c WHERE reason IS NULL")
 
 LISTING_REJECTS_SQL = PARSED_LINES_SQL + """
 SELECT file_name, line_no, reason, line FROM c WHERE reason IS NOT NULL
@@ -243,7 +243,7 @@ SELECT file_name, line_no, reason, line FROM c WHERE reason IS NOT NULL
 
 LOAD_LISTINGS_SQL = PARSED_LINES_SQL + """,
 v AS (
-  SELECT file_name, line_no, """ + _NORMALIZED_COLUMNS + """ FROM c WHERE reason IS NULL),
+  SELECT file_name, line_no, """ + NORMALIZED_COLUMNS_SQL + """ FROM c WHERE reason IS NULL),
 r AS (
   SELECT *, row_number() OVER (PARTITION BY postingid
                                ORDER BY posted DESC, file_name DESC, line_no DESC) AS rn
@@ -254,7 +254,7 @@ FROM r WHERE rn = 1
 
 UPSERT_LISTINGS_SQL = PARSED_LINES_SQL + """,
 v AS (
-  SELECT file_name, line_no, """ + _NORMALIZED_COLUMNS + """ FROM c WHERE reason IS NULL),
+  SELECT file_name, line_no, """ + NORMALIZED_COLUMNS_SQL + """ FROM c WHERE reason IS NULL),
 r AS (
   SELECT *, row_number() OVER (PARTITION BY postingid
                                ORDER BY posted DESC, file_name DESC, line_no DESC) AS rn

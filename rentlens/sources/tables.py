@@ -84,8 +84,10 @@ def spread(df: DataFrame) -> DataFrame:
     CPU-heavy per-row steps (JSON and HTML parsing) run one task per input
     partition.  A large input already has many; a few big files (or one
     micro-batch of them) may have fewer partitions than cores, and then the
-    rows are spread round-robin first.
+    rows are spread round-robin first.  A stream's batches are left as they come.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
