@@ -51,7 +51,7 @@ def upsert_listings_job(spark: SparkSession, store: DataFrame, lines: DataFrame,
     root = output_root.rstrip("/")
     # Both outputs read the classified lines; parse each line once for both.
     classified = N.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    merged, _, decided = merge_records(store, N.valid_rows(classified))
+    merged, decided = merge_records(store, N.valid_rows(classified))
     try:
         versioned.publish(N.reject_rows(classified), f"{root}/rejects", version)
         target = versioned.publish(merged, f"{root}/listings", version)

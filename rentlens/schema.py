@@ -95,3 +95,5 @@ PROVENANCE = ["_file_name", "_line_no"]
 STORE_COLUMNS = LISTING_COLUMNS + PROVENANCE
 STORE_SCHEMA = T.StructType(LISTING_SCHEMA.fields + [T.StructField("_file_name", T.StringType()),
                                                      T.StructField("_line_no", T.LongType())])
+# The same as a table of its own, for rows that came from a line.
+LANDED_SCHEMA = T.StructType([STORE_SCHEMA["postingid"], *[STORE_SCHEMA[c] for c in PROVENANCE]])

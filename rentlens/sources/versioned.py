@@ -70,6 +70,12 @@ def publish(df: DataFrame, root: str, version: int) -> str:
     return target
 
 
+def finish(spark: SparkSession, folder: str) -> None:
+    """Mark a version made of several tables as finished."""
+    jvm, fs, path = _fs_and_path(spark, folder)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")).close()
+
+
 def read_all(spark: SparkSession, root: str, schema: StructType | None = None,
              before: int | None = None) -> DataFrame | None:
     """Every finished version under ``root`` as one table (an append-only log).

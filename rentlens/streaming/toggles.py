@@ -4,9 +4,8 @@ Requests arrive as files of toggle events, in arrival (``ingested_at``)
 order, and may be delivered more than once.
 
 Rejects are a plain Structured Streaming query: copies of a request share
-``seq`` and ``ingested_at``, so ``dropDuplicates`` keyed on both, with a
-watermark on ``ingested_at``, removes redeliveries with bounded state; a
-stream-static join with the listing keys finds unknown postings; and the
+``seq`` and ``ingested_at``, so ``dropDuplicates`` keyed on both removes
+redeliveries, however late; a stream-static join with the listing keys finds unknown postings; and the
 file sink, whose commits are recorded in the checkpoint, writes each reject
 exactly once across stops and restarts.
 
@@ -15,8 +14,9 @@ in ``(ts, seq)`` order), so they are kept in tables rather than operator
 state: every micro-batch merges its new requests into the touched users'
 current runs (see :class:`FavoritesUpdate`), recomputes those users' sets
 with the closed form of :mod:`rentlens.operators.favorites`, and publishes
-the tables as new versions numbered by the batch id.  A replay of the same
-batch publishes the same versions again, so restarts neither lose nor double
+these users' rows as a version numbered by the batch id (see
+:mod:`rentlens.sources.releases`).  A replay of the same batch publishes the same
+rows again, so restarts neither lose nor double
 an effect.
 """
 
@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentlens.operators.favorites import advance_runs, odd_toggles, toggle_rejects, valid_toggles
 from rentlens.schema import FAVORITE_SCHEMA, TOGGLE_SCHEMA
 from rentlens.sources import versioned
+from rentlens.sources.releases import Releases
 
 REJECT_COLUMNS = ["seq", "userid", "postingid", "ts", "reason"]
 
@@ -81,12 +82,21 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("postingid", T.StringType()), T.StructField("ts", T.TimestampType()),
     T.StructField("reason", T.StringType())])
 
+# Batches after which the state tables are compacted.
+COMPACT_EVERY = 16
+
+
+def state_releases(spark: SparkSession, output_root: str) -> Releases:
+    """The versions of the state tables that the favourites stream keeps under ``output_root``."""
+    return Releases(spark, f"{output_root.rstrip('/')}/state", "userid",
+                    {"live": LIVE_SCHEMA, "bounds": BOUND_SCHEMA, "favorites": FAVORITE_SCHEMA})
+
 
 class FavoritesUpdate:
     """The ``foreachBatch`` function keeping favourite sets current.
 
-    State is kept in three tables under ``output_root``, each published as a
-    version numbered by the batch id: ``live``, every user's current run of
+    State is kept in three tables, published together for the users a batch
+    touches: ``live``, every user's current run of
     valid toggles (those after the user's last change of city), ``bounds``,
     each user's boundary (the newest toggle in another city), and
     ``favorites``.  A toggle at or before its user's boundary can never change
@@ -103,15 +113,8 @@ class FavoritesUpdate:
     def __init__(self, spark: SparkSession, listings: DataFrame, output_root: str):
         self.spark = spark
         self.listings = listings
-        root = output_root.rstrip("/")
-        self.live_root = f"{root}/live"
-        self.bounds_root = f"{root}/bounds"
-        self.rejects_root = f"{root}/rejects"
-        self.favorites_root = f"{root}/favorites"
-
-    def _latest(self, root: str, schema: T.StructType, version: int) -> DataFrame:
-        found = versioned.read_latest(self.spark, root, schema, before=version)
-        return found if found is not None else self.spark.createDataFrame([], schema)
+        self.state = state_releases(spark, output_root)
+        self.rejects_root = f"{output_root.rstrip('/')}/rejects"
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -125,9 +128,8 @@ class FavoritesUpdate:
                 rejects = rejects.join(logged.select("seq"), "seq", "left_anti")
             versioned.publish(rejects, self.rejects_root, version)
 
-            live = self._latest(self.live_root, LIVE_SCHEMA, version)
-            bounds = self._latest(self.bounds_root, BOUND_SCHEMA, version)
-            favorites = self._latest(self.favorites_root, FAVORITE_SCHEMA, version)
+            state = self.state.read(before=version)
+            live, bounds = state["live"], state["bounds"]
             fresh = (valid_toggles(batch, self.listings, requests=batch).select(*LIVE_SCHEMA.fieldNames())
                      .join(live.select("seq"), "seq", "left_anti")
                      .join(bounds, "userid", "left")
@@ -141,17 +143,16 @@ class FavoritesUpdate:
                 run, new_bounds = advance_runs(candidates, bounds.join(touched, "userid", "left_semi"))
                 run = run.select(*LIVE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
                 try:
-                    keep = lambda df: df.join(touched, "userid", "left_anti")
-                    versioned.publish(keep(live).unionByName(run), self.live_root, version)
-                    versioned.publish(keep(bounds).unionByName(new_bounds.where(F.col("_boundary").isNotNull())),
-                                      self.bounds_root, version)
-                    versioned.publish(keep(favorites).unionByName(odd_toggles(run)), self.favorites_root, version)
+                    self.state.publish_change(version, touched, {
+                        "live": run, "bounds": new_bounds.where(F.col("_boundary").isNotNull()), "favorites": odd_toggles(run)})
                 finally:
                     run.unpersist()
             finally:
                 fresh.unpersist()
         finally:
             batch.unpersist()
+        if self.state.changes() >= COMPACT_EVERY:
+            self.state.compact()
 
 
 def start_favorites_stream(spark: SparkSession, landing_dir: str, listings: DataFrame,
@@ -166,8 +167,7 @@ def start_favorites_stream(spark: SparkSession, landing_dir: str, listings: Data
 
 def current_favorites(spark: SparkSession, output_root: str) -> DataFrame:
     """The newest published favourites table (empty before the first batch)."""
-    found = versioned.read_latest(spark, f"{output_root.rstrip('/')}/favorites", FAVORITE_SCHEMA)
-    return found if found is not None else spark.createDataFrame([], FAVORITE_SCHEMA)
+    return state_releases(spark, output_root).read()["favorites"]
 
 
 def stream_rejects(spark: SparkSession, output_root: str) -> DataFrame:
