@@ -1,8 +1,8 @@
 """Tables that belong together, published together as numbered versions.
 
 The tables share a key.  A version is either a base, which holds them whole, or a
-change: the keys it touches and, per table, all rows these keys have from now on.  A
-reader takes the newest base and the changes after it, so publishing a change costs
+change: all rows that some keys have from now on.  A change's first table has a row for
+each key it touches; in the others a key without rows loses those it had.  A reader takes the newest base and the changes after it, so publishing a change costs
 no more than the change, and every version still reads as complete tables.
 
 A version counts once its ``_SUCCESS`` marker exists, which is written after all its
@@ -11,7 +11,7 @@ tables, so readers see all of them or none.  Nothing is overwritten or deleted.
 needs after that are listed in ``retired``, for the storage's expiry rule to remove.
 
     <root>/bases/version=<n>.<attempt>/<table>
-    <root>/after-<n of the base>/version=<n>.<attempt>/{keys,<table>}
+    <root>/after-<n of the base>/version=<n>.<attempt>/<table>
     <root>/retired/version=<n>.<attempt>
 """
 
@@ -64,8 +64,8 @@ class Releases:
             schema = StructType([*fields, StructField("_version", IntegerType())])
             return self.spark.read.schema(schema).parquet(*[f"{folder}/{name}" for folder in changes.values()])
 
-        keys = stored("keys", [next(iter(self.tables.values()))[self.key]])
-        newest = keys.groupBy(self.key).agg(F.max("_version").alias("_version"))
+        first, schema = next(iter(self.tables.items()))
+        newest = stored(first, [schema[self.key]]).groupBy(self.key).agg(F.max("_version").alias("_version"))
         found = {}
         for name, schema in self.tables.items():
             rows = stored(name, schema.fields)
@@ -73,12 +73,12 @@ class Releases:
             found[name] = kept.unionByName(rows.join(newest, [self.key, "_version"], "left_semi").select(schema.names))
         return found
 
-    def publish_change(self, version: int, keys: DataFrame, rows: dict[str, DataFrame]) -> None:
-        """Replace, in every table, all rows of ``keys`` by ``rows``; repeating a version changes nothing."""
+    def publish_change(self, version: int, rows: dict[str, DataFrame]) -> None:
+        """Replace all rows of the keys in the first table by ``rows``; repeating a version changes nothing."""
         base, _, _ = self._find(version)
         folder = f"{self.root}/after-{base}/{_name(version)}"
-        for name, table in {"keys": keys.select(self.key), **{n: rows[n].select(s.names) for n, s in self.tables.items()}}.items():
-            table.withColumn("_version", F.lit(version)).write.mode("errorifexists").parquet(f"{folder}/{name}")
+        for name, schema in self.tables.items():
+            rows[name].select(*schema.names, F.lit(version).alias("_version")).write.mode("errorifexists").parquet(f"{folder}/{name}")
         versioned.finish(self.spark, folder)
 
     def compact(self, keep: int = 1) -> dict[str, DataFrame]:

@@ -74,7 +74,7 @@ class ListingIngest:
             versioned.publish(N.reject_rows(classified).select("file_name", "line_no", "reason", "line"), self.rejects_root, version)
             if self.keep_counts:
                 self._publish_counts(current["listings"], wins, version)
-            self.store.publish_change(version, wins, {"listings": wins, "landed": wins})
+            self.store.publish_change(version, {"listings": wins, "landed": wins})
         finally:
             wins.unpersist()
             classified.unpersist()

@@ -89,7 +89,7 @@ COMPACT_EVERY = 16
 def state_releases(spark: SparkSession, output_root: str) -> Releases:
     """The versions of the state tables that the favourites stream keeps under ``output_root``."""
     return Releases(spark, f"{output_root.rstrip('/')}/state", "userid",
-                    {"live": LIVE_SCHEMA, "bounds": BOUND_SCHEMA, "favorites": FAVORITE_SCHEMA})
+                    {"bounds": BOUND_SCHEMA, "live": LIVE_SCHEMA, "favorites": FAVORITE_SCHEMA})
 
 
 class FavoritesUpdate:
@@ -98,7 +98,7 @@ class FavoritesUpdate:
     State is kept in three tables, published together for the users a batch
     touches: ``live``, every user's current run of
     valid toggles (those after the user's last change of city), ``bounds``,
-    each user's boundary (the newest toggle in another city), and
+    each user's boundary (the newest toggle in another city, if any), and
     ``favorites``.  A toggle at or before its user's boundary can never change
     a set again, so it is dropped instead of kept, and the state stays the
     size of the current runs rather than of the whole history.  Rejected
@@ -143,8 +143,7 @@ class FavoritesUpdate:
                 run, new_bounds = advance_runs(candidates, bounds.join(touched, "userid", "left_semi"))
                 run = run.select(*LIVE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
                 try:
-                    self.state.publish_change(version, touched, {
-                        "live": run, "bounds": new_bounds.where(F.col("_boundary").isNotNull()), "favorites": odd_toggles(run)})
+                    self.state.publish_change(version, {"bounds": new_bounds, "live": run, "favorites": odd_toggles(run)})
                 finally:
                     run.unpersist()
             finally:

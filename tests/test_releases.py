@@ -18,12 +18,13 @@ from tests.conftest import data_dir
 def tables(spark, scratch):
     one = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, x int")
     two = spark.createDataFrame([("c", "old")], "k string, y string")
-    return Releases(spark, scratch, "k", {"one": one.schema, "two": two.schema}, {"one": one, "two": two})
+    keys = spark.createDataFrame([("a",), ("b",), ("c",)], "k string")
+    return Releases(spark, scratch, "k", {"keys": keys.schema, "one": one.schema, "two": two.schema}, {"keys": keys, "one": one, "two": two})
 
 
 def _change(spark, tables: Releases, version: int, keys: str, one: list, two: list) -> None:
-    tables.publish_change(version, spark.createDataFrame([(k,) for k in keys], "k string"), {
-        "one": spark.createDataFrame(one, tables.tables["one"]), "two": spark.createDataFrame(two, tables.tables["two"])})
+    tables.publish_change(version, {
+        "keys": spark.createDataFrame([(k,) for k in keys], "k string"), "one": spark.createDataFrame(one, tables.tables["one"]), "two": spark.createDataFrame(two, tables.tables["two"])})
 
 
 def _rows(found) -> tuple[list, list]:
@@ -45,7 +46,7 @@ def test_compaction_keeps_every_row_and_retires_what_is_older(spark, tables):
         _change(spark, tables, version, "a", [("a", version)], [])
         assert _rows(tables.compact()) == ([("a", version), ("b", 3)], [("c", "old")])
         assert _rows(tables.compact()) == _rows(tables.read()) and tables.changes() == 0 and tables.latest() == version
-    retired = [f.removeprefix(tables.root).split(".")[0] for f in tables.retired() for f in [f[f.index(tables.root):]]]
+    retired = [f[f.index(tables.root) + len(tables.root):].split(".")[0] for f in tables.retired()]
     assert retired == ["/after-0", "/after-1", "/after-2", "/bases/version=000000000001", "/bases/version=000000000002"]
     _change(spark, tables, 3, "a", [("a", 3)], [])  # the batch just compacted, replayed
     _change(spark, tables, 4, "b", [], [("b", "last")])
