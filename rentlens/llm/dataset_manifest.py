@@ -83,18 +83,20 @@ def _siblings(node: Column) -> Column:
     return F.transform(F.slice("levels", F.lit(1), F.size("levels") - 1), beside)
 
 
-def _prove(nodes: DataFrame, most: int, folder: str) -> DataFrame:
-    """``nodes`` with ``root``, the digest of their tree, and ``path``, the siblings on the way to it.
-
-    ``most`` is the number of nodes in the largest tree.
-    """
+def _climb(nodes: DataFrame, most: int, folder: str) -> tuple[list[DataFrame], DataFrame]:
+    """The blocks of every round, and (tree, root); ``most`` is the number of nodes in the largest tree."""
     rounds = []
     while not rounds or most > 1:
         rounds.append(_blocks(nodes, f"{folder}/{len(rounds)}"))
         most = -(-most // BLOCK)
         nodes = rounds[-1].select("tree", F.col("block").alias("place"), F.ceil(F.col("n") / BLOCK).alias("n"),
                                   F.element_at("levels", -1).alias("hash"), F.lit(None).cast("string").alias("row"))
-    above = nodes.select("tree", F.col("place").alias("block"), F.col("hash").alias("root"),
+    return rounds, nodes.select("tree", F.col("hash").alias("root"))
+
+
+def _descend(rounds: list[DataFrame], roots: DataFrame) -> DataFrame:
+    """The nodes of the first round with ``root`` and ``path``, the siblings on the way to it."""
+    above = roots.select("tree", F.lit(0).alias("block"), "root",
                          F.array().cast("array<struct<left:string,right:string>>").alias("above"))
     for i, blocks in reversed(list(enumerate(rounds))):
         members = F.transform("nodes", lambda node: F.struct(node.alias("node"), _siblings(node).alias("path")))
@@ -134,13 +136,12 @@ def prove(docs: DataFrame, received: Column | None = None) -> DataFrame:
     nodes = placed.join(groups, same).select(
         "tree", (F.col("place") - F.col("tree")).alias("place"), "n", F.col("leaf").alias("hash"), F.struct("doc_id", "received").alias("row"))
     n_groups, most = groups.agg(F.count("*"), F.coalesce(F.max("n"), F.lit(0))).first()
-    proved = _prove(nodes, most, f"{work}/blocks")
-    roots = proved.where("place = 0").select(F.col("tree").alias("row"), F.col("root").alias("hash"))
-    tops = _numbered(roots, ["row"], f"{work}/roots").select(
-        F.lit(0).alias("tree"), "place", F.lit(n_groups).alias("n"), "hash", "row")
-    top = _prove(tops, n_groups, f"{work}/top").select(
+    rounds, roots = _climb(nodes, most, f"{work}/blocks")
+    tops = _numbered(roots, ["tree"], f"{work}/roots").select(
+        F.lit(0).alias("tree"), "place", F.lit(n_groups).alias("n"), F.col("root").alias("hash"), F.col("tree").alias("row"))
+    top = _descend(*_climb(tops, n_groups, f"{work}/top")).select(
         F.col("row").alias("tree"), F.col("root").alias("top"), F.col("path").alias("rest"))
-    whole = proved.join(top, "tree").select(
+    whole = _descend(rounds, roots).join(top, "tree").select(
         "row.*", F.col("hash").alias("leaf"), F.col("root").alias("subroot"), F.col("top").alias("root"),
         F.concat("path", "rest").alias("path"))
     folded = whole.withColumn("folded_root", fold(F.coalesce("received", "leaf"), F.col("path"))).drop("received")
