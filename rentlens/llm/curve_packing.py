@@ -93,8 +93,9 @@ def cuts(n: int, length: int) -> list[int]:
     return [1 << b for b in range(length.bit_length(), -1, -1) if n >> b & 1]
 
 
-def pack(docs: DataFrame, end_id: int, length: int = 2048, tokenizer: str | None = None) -> DataFrame:
-    """One row per piece of a document in a sequence, with its ids.
+def pack(docs: DataFrame, end_id: int, length: int = 2048, tokenizer: str | None = None,
+         with_ids: bool = True) -> DataFrame:
+    """One row per piece of a document in a sequence, with its ids unless ``with_ids`` is false.
 
     ``start`` counts the document's ids before the piece, ``offset`` the
     sequence's.  The tokenized documents are written to the session's shared
@@ -102,6 +103,8 @@ def pack(docs: DataFrame, end_id: int, length: int = 2048, tokenizer: str | None
     """
     tokens = materialize(tokenize(docs, end_id, tokenizer), new_work_dir(docs.sparkSession, "curve-tokens"))
 
+    schema = PIECE_SCHEMA if with_ids else PIECE_SCHEMA.removesuffix(", ids binary")
+
     def rows(batches):
         sequence = TaskContext.get().partitionId() << 40
         waiting, n_waiting = [], 0  # (doc_id, start, ids, doc_tokens) of the open sequence
@@ -122,9 +125,10 @@ def pack(docs: DataFrame, end_id: int, length: int = 2048, tokenizer: str | None
             return out
 
         def as_batch(out):
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in list(zip(*out))[:7]] + [pa.array([x[7] for x in out], pa.binary())],
-                [f.split()[0] for f in PIECE_SCHEMA.split(", ")])
+            columns = [pa.array(c, pa.int64()) for c in list(zip(*out))[:7]]
+            if with_ids:
+                columns.append(pa.array([x[7] for x in out], pa.binary()))
+            return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in schema.split(", ")])
 
         for batch in batches:
             out = []
@@ -142,4 +146,4 @@ def pack(docs: DataFrame, end_id: int, length: int = 2048, tokenizer: str | None
             yield as_batch([piece for size in cuts(n_waiting, length) for piece in close(size)])
 
     return (tokens.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-            .mapInArrow(rows, PIECE_SCHEMA))
+            .mapInArrow(rows, schema))

@@ -77,7 +77,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of the corpus lies in sequences of at most 2048."""
-    return curve_packing.pack(read_table(spark, folder, "documents"), end_id=1).drop("ids")
+    return curve_packing.pack(read_table(spark, folder, "documents"), end_id=1, with_ids=False)
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ For BPE models with byte fallback and without user-defined or unused pieces.  A
 normalized by the model's rules and cut wherever no piece holds the two neighbouring
 bytes; what lies between two cuts never merges with the rest.  The distinct words of a
 batch are encoded together: their symbols lie in one flat array, and each round merges
-the pair of best rank of every word, leftmost first, until no pair is left.
+the pair of best rank of every word, leftmost first, until no pair is left
+(:mod:`rentlens.llm.pair_merging`).
 
 Null and empty texts have no ids.  Repeated rows are all encoded; further columns are
 left out.
@@ -12,7 +13,6 @@ left out.
 
 from __future__ import annotations
 
-import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,11 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from rentlens.llm.pair_merging import PairMerger
+
 SPACE = "▁"  # stands for a space inside pieces
 SLICE_BYTES = 4 << 20  # of text whose words are encoded together
-LONG_WORD = 400  # symbols from which a word is merged on its own
-NEVER = np.int32(2**31 - 1)
-SLOTS = 1 << 20  # of the pair table
 DECODED_ROWS = 1000
 
 
@@ -57,15 +56,9 @@ class PieceModel:
         if not all(sp.is_byte(int(i)) for i in self.byte_ids) or any(map(sp.is_unused, range(self.size))):
             raise ValueError("only models with byte fallback and without unused pieces are supported")
         self.pieces = {name.replace(SPACE, " "): i for i, name in enumerate(names) if not special[i]}
-        # Equal scores share a rank, so that the leftmost of them comes first.
-        scores = np.array([-sp.get_score(i) for i in range(self.size)])
-        self.rank = np.unique(scores, return_inverse=True)[1].astype(np.int32)
-
         self.char_ids = np.arange(0x110000, dtype=np.int32) + self.size
         self.touching = np.zeros(1 << 16, bool)  # pairs of bytes that stand side by side in a piece
-        pairs, own = {}, np.array([i for i, s in enumerate(special) if not s])
-        ties = np.bincount(self.rank[own], minlength=self.size) > 1
-        self.urgent = ties[self.rank]  # pieces that may merge again before others of their rank
+        pairs = []
         for piece, i in self.pieces.items():
             if len(piece) == 1:
                 self.char_ids[ord(piece)] = i
@@ -74,11 +67,10 @@ class PieceModel:
             for cut in range(1, len(piece)):
                 left, right = self._part(piece[:cut]), self._part(piece[cut:])
                 if left is not None and right is not None:
-                    pairs[left * (self.size + 0x110000) + right] = i
-                    for part in (left, right):
-                        if part < self.size and self.rank[i] <= self.rank[part]:
-                            self.urgent[part] = True
-        self._fill(np.array(list(pairs), np.int64), np.array(list(pairs.values()), np.int32))
+                    pairs.append((left, right, i))
+        # Equal scores share a rank, so that the leftmost of them comes first.
+        scores = np.array([-sp.get_score(i) for i in range(self.size)])
+        self.merger = PairMerger(*np.array(pairs, np.int64).T, np.unique(scores, return_inverse=True)[1])
 
         texts = [b"" if sp.is_control(i) else b" \xe2\x81\x87 " if sp.is_unknown(i) else name.replace(SPACE, " ").encode()
                  for i, name in enumerate(names)]
@@ -91,110 +83,6 @@ class PieceModel:
     def _part(self, text: str) -> int | None:
         return self.pieces.get(text, self.size + ord(text) if len(text) == 1 else None)
 
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-
-    def _fill(self, keys: np.ndarray, merged: np.ndarray) -> None:
-        """Put each pair into the first free slot from its own on."""
-        self.slot_keys, self.slot_ids = np.full(SLOTS, -1, np.int64), np.full(SLOTS, NEVER)
-        at, self.probes = self._slot(keys), 0
-        while len(keys):
-            free = self.slot_keys[at] < 0
-            first = np.zeros(len(keys), bool)
-            first[np.unique(np.where(free, at, -1), return_index=True)[1]] = True
-            put = first & free
-            self.slot_keys[at[put]], self.slot_ids[at[put]] = keys[put], merged[put]
-            keys, merged, at = keys[~put], merged[~put], (at[~put] + 1) % SLOTS
-            self.probes += 1
-
-    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The pieces that pairs of symbols form, or ``NEVER``."""
-        keys = left.astype(np.int64) * (self.size + 0x110000) + right
-        at = self._slot(keys)
-        found = self.slot_keys[at]
-        ids = np.where(found == keys, self.slot_ids[at], NEVER)
-        open_ = np.flatnonzero((found != keys) & (found >= 0))
-        for _ in range(self.probes):
-            if not len(open_):
-                break
-            at[open_] = (at[open_] + 1) % SLOTS
-            found = self.slot_keys[at[open_]]
-            hit = found == keys[open_]
-            ids[open_[hit]] = self.slot_ids[at[open_[hit]]]
-            open_ = open_[~hit & (found >= 0)]
-        return ids
-
-    def _merge_word(self, symbols: np.ndarray) -> np.ndarray:
-        """One long word, its pairs kept in a heap by rank and place."""
-        symbols, ids = symbols.tolist(), self.merged(symbols[:-1], symbols[1:]).tolist()
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        rank, last = self.rank.tolist(), len(symbols)
-        heap = [(rank[m], i, i + 1, symbols[i], symbols[i + 1], m) for i, m in enumerate(ids) if m != NEVER]
-        heapq.heapify(heap)
-        while heap:
-            _, i, j, left, right, merged = heapq.heappop(heap)
-            if symbols[i] != left or after[i] != j or symbols[j] != right:
-                continue  # one of the two has merged since
-            symbols[i], symbols[j], after[i] = merged, -1, after[j]
-            if after[j] < last:
-                before[after[j]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < last:
-                    piece = self.pair(symbols[a], symbols[b])
-                    if piece is not None:
-                        heapq.heappush(heap, (rank[piece], a, b, symbols[a], symbols[b], piece))
-        return np.array([s for s in symbols if s >= 0], np.int32)
-
-    def pair(self, left: int, right: int) -> int | None:
-        found = int(self.merged(np.array([left]), np.array([right]))[0])
-        return None if found == NEVER else found
-
-    def _merge(self, symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols and their number per word once no pair of a word merges any more."""
-        done, word = np.full(len(symbols), -1, np.int32), np.repeat(np.arange(len(counts)), counts)
-        place = np.arange(len(symbols))
-        ends = np.cumsum(counts)
-        for long in np.flatnonzero(counts > LONG_WORD):
-            own = slice(ends[long] - counts[long], ends[long])
-            merged = self._merge_word(symbols[own])
-            done[own.start:own.start + len(merged)] = merged
-        short = (counts <= LONG_WORD)[word]
-        now, of, place = symbols[short], word[short].astype(np.int32), place[short]
-        piece = np.full(len(now), NEVER)
-        inside = np.flatnonzero(of[1:] == of[:-1])
-        piece[inside] = self.merged(now[inside], now[inside + 1])
-        rank_of = np.append(self.rank, NEVER)
-        while len(now):
-            rank = rank_of[np.minimum(piece, self.size)]
-            starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-            best = np.minimum.reduceat(rank, starts)
-            sizes = np.diff(np.r_[starts, len(now)])
-            if (best == NEVER).any():  # these words are done
-                over = np.repeat(best == NEVER, sizes)
-                done[place[over]] = now[over]
-                now, of, place, piece, rank = now[~over], of[~over], place[~over], piece[~over], rank[~over]
-                best, sizes = best[best != NEVER], sizes[best != NEVER]
-                if not len(now):
-                    break
-            at = np.flatnonzero(rank == np.repeat(best, sizes))
-            first = np.r_[True, of[at[1:]] != of[at[:-1]]]
-            # Of pairs that overlap, every second one from the left.
-            alone = np.r_[True, at[1:] != at[:-1] + 1]
-            run = np.maximum.accumulate(np.where(alone, np.arange(len(at)), 0))
-            at = at[first | (((np.arange(len(at)) - run) % 2 == 0) & ~self.urgent[piece[at]])]
-            now[at] = piece[at]
-            keep = np.ones(len(now), bool)
-            keep[at + 1] = False
-            at -= np.arange(len(at))  # places once the right symbols are gone
-            now, of, place, piece = now[keep], of[keep], place[keep], piece[keep]
-            changed = np.concatenate([at, at[at > 0] - 1])
-            piece[changed] = NEVER
-            changed = changed[changed + 1 < len(now)]
-            changed = changed[of[changed] == of[changed + 1]]
-            piece[changed] = self.merged(now[changed], now[changed + 1])
-        left = done >= 0
-        return done[left], np.bincount(word[left], minlength=len(counts))
-
     def _spell(self, symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Characters without a piece as the ids of their bytes."""
         other = np.flatnonzero(symbols >= self.size)
@@ -214,7 +102,7 @@ class PieceModel:
         chars = np.frombuffer(data.decode().encode("utf-32-le"), "<u4")
         starts = np.r_[0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)]
         ends = np.r_[0, np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False))]
-        return self._spell(*self._merge(self.char_ids[chars], np.diff(starts[ends])))
+        return self._spell(*self.merger.merge(self.char_ids[chars], np.diff(starts[ends])))
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of ``texts``, some texts at a time."""

@@ -1,10 +1,10 @@
-"""Token ids of whole texts, encoding each distinct word once for as long as it is remembered."""
+"""Token ids of whole texts, the distinct words of a slice encoded together."""
 
 from __future__ import annotations
 
+import json
 import os
-import string
-from array import array
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,69 +13,108 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 150_000  # in the younger of two generations
-SLICE_BYTES = 2 << 20  # of text whose words are looked up together
-BREAK = "\0"  # put between words that are encoded together
-LINE_WORDS = 20
+from rentlens.llm.pair_merging import PairMerger
+
+SLICE_BYTES = 4 << 20  # of text whose words are looked up together
+CHARS = 0x250  # characters below this are lower-cased and parted by table
+LETTER, MARK, DIGIT, OTHER = range(4)
+
+
+def _byte_symbols() -> list[str]:
+    """The characters by which byte-level vocabularies write the 256 bytes.
+
+    Printable ones stand for themselves, the others for those from 256 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(hidden)) for b in range(256)]
+
+
+def _kind(char: str) -> int:
+    """How the tokenizer parts ``char`` from its neighbours; ``OTHER`` for what it must see in its word."""
+    lower = char.lower()
+    if char in "'\u2019" or len(lower) != 1 or ord(lower) >= CHARS or unicodedata.normalize("NFC", char) != char or char.isspace():
+        return OTHER
+    return {"L": LETTER, "N": DIGIT}.get(unicodedata.category(char)[0], MARK)
+
+
+def _take(flat: np.ndarray, counts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups at ``places`` of ``flat``, whose groups have ``counts`` members, and their counts."""
+    taken = counts[places]
+    shift = (np.cumsum(counts) - counts)[places] - (np.cumsum(taken) - taken)
+    return flat[np.arange(taken.sum()) + np.repeat(shift, taken)], taken
 
 
 class WordIds:
     """Ids of texts as those of their words in a row, as little-endian unsigned 32-bit integers.
 
-    For tokenizers that lower-case, drop white space and never join what it parts, nor
-    letters with marks, and whose model takes ASCII letters as they are.
+    For byte-level BPE tokenizers that lower-case, drop white space, and take runs of
+    letters, runs of marks and single digits apart.  Words with an apostrophe, a special
+    token or characters outside the Latin blocks are encoded by the tokenizer itself.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.young: dict[str, bytes] = {"": b""}
-        self.older: dict[str, bytes] = {}
-        self.break_ids = self.encode(BREAK)
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _encode_all(self, words: list[str]) -> None:
-        """Encode new words: plain ones by the model alone, the others together with a break after each."""
-        tokens_of = self.tokenizer.model.tokenize
-        plain = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
-        self.young.update((w, array("I", [t.id for t in tokens_of(w)]).tobytes()) for w in plain)
-        words = [w for w in words if w not in self.young]
-        lines = [f" {BREAK} ".join(words[i:i + LINE_WORDS]) + f" {BREAK}" for i in range(0, len(words), LINE_WORDS)]
-        ids = np.array([i for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in line.ids], "<u4")
-        ends = np.flatnonzero(ids == self.break_ids[0]) if len(self.break_ids) == 1 else ()
-        if len(ends) != len(words):  # the break is no single token here, or in a word
-            self.young.update((w, self.encode(w).tobytes()) for w in words)
-            return
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, (4 * ends).tolist()):
-            self.young[word] = data[start:end]
-            start = end + 4
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        """The ids of each of some distinct words."""
-        young, older = self.young, self.older
-        unseen = []
-        for word in words:
-            if word not in young:
-                if word in older:
-                    young[word] = older[word]
-                else:
-                    unseen.append(word)
-        # A word with capitals or marks at its end has the ids of its plain form, then those of the marks.
-        forms, plain = [], {}
-        for word in unseen:
-            stem = word.rstrip(string.punctuation)
-            if stem.lower().isalpha() and not (stem == word and word.islower()):
-                stem, marks = stem.lower() if stem.isascii() else stem, word[len(stem):]
-                forms.append((word, stem, marks))
-                plain |= {part: None for part in (stem, marks) if part not in young}
-            else:
-                plain[word] = None
-        self._encode_all(list(plain))
-        for word, stem, marks in forms:
-            young[word] = young[stem] + young[marks]
-        return list(map(young.__getitem__, words))
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        model, self.special = settings["model"], [t["content"] for t in settings.get("added_tokens", [])]
+        parts = [text for text, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("ab12!?c")]
+        if parts != ["ab", "1", "2", "!?", "c"]:
+            raise ValueError("only tokenizers that part letters, marks and single digits are supported")
+        ids, end = model["vocab"], model["end_of_word_suffix"] or ""
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        pairs = np.array([(ids[a], ids[b], ids[a.removesuffix(end) + b if end else a + b]) for a, b in merges], np.int64)
+        rank = np.full(max(ids.values()) + 1, -1)
+        rank[pairs[:, 2]] = np.arange(len(pairs))
+        self.merger = PairMerger(*pairs.T, rank + 1)
+        symbols = _byte_symbols()
+        self.inside, self.last = (np.array([ids[c + suffix] for c in symbols], np.int32) for suffix in ("", end))
+        self.kinds = np.array([_kind(chr(c)) for c in range(CHARS)] + [OTHER], np.uint8)
+        lower = [ord(chr(c).lower()) if self.kinds[c] != OTHER else 0 for c in range(CHARS)]
+        self.lower = np.array(lower + [0], np.int32)
+
+    def _encode_others(self, words: list[str]) -> list[np.ndarray]:
+        """The ids of each word, by the tokenizer."""
+        return [np.array(found.ids, np.int32) for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _merge(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of distinct pieces in a row, and their number per piece."""
+        raw, sizes = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8), pc.binary_length(pieces).to_numpy(zero_copy_only=False)
+        symbols, last = self.inside[raw], np.cumsum(sizes) - 1
+        symbols[last] = self.last[raw[last]]
+        return self.merger.merge(symbols, sizes.astype(np.int64))
+
+    def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of distinct ``words`` in a row, and their number per word."""
+        data = "".join(words.to_pylist())
+        chars = np.minimum(np.frombuffer(data.encode("utf-32-le"), "<u4"), CHARS)
+        sizes = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        word, kinds = np.repeat(np.arange(len(words)), sizes), self.kinds[chars]
+        odd = np.bincount(word[kinds == OTHER], minlength=len(words)) > 0
+        for token in self.special:  # found by the tokenizer also inside a word
+            odd |= pc.match_substring(words, token).to_numpy(zero_copy_only=False)
+        plain = ~odd[word]
+        word, kinds, chars = word[plain], kinds[plain], self.lower[chars[plain]]
+        starts = np.r_[True, (word[1:] != word[:-1]) | (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)][:len(word)]
+        # The characters' one or two bytes.
+        wide = chars > 0x7F
+        ends = np.cumsum(1 + wide)
+        raw = np.zeros(ends[-1] if len(ends) else 0, np.uint8)
+        raw[ends - 1] = np.where(wide, 0x80 | chars & 0x3F, chars)
+        raw[ends[wide] - 2] = 0xC0 | chars[wide] >> 6
+        piece_ends = ends[np.r_[np.flatnonzero(starts)[1:] - 1, len(chars) - 1]] if len(chars) else ends
+        # Words differ by capitals and marks more than by their pieces.
+        pieces = pa.Array.from_buffers(pa.binary(), len(piece_ends), [
+            None, pa.py_buffer(np.r_[0, piece_ends].astype(np.int32)), pa.py_buffer(raw)]).dictionary_encode()
+        ids, counts = _take(*self._merge(pieces.dictionary), pieces.indices.to_numpy())
+        counts = np.bincount(word[starts], weights=counts, minlength=len(words)).astype(np.int64)
+        if odd.any():
+            found = self._encode_others(words.filter(pa.array(odd)).to_pylist())
+            counts[odd] = [len(x) for x in found]
+            own = np.repeat(odd, counts)
+            merged, ids = ids, np.zeros(len(own), np.int32)
+            ids[~own], ids[own] = merged, np.concatenate(found)
+        return ids, counts
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """All ids of each text in turn; none for a null or blank one."""
@@ -83,18 +122,10 @@ class WordIds:
         at = 0
         while at < len(texts):
             end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES, side="right")))
-            if len(self.young) > CACHED_WORDS:  # words not seen again since the last time are forgotten
-                self.young, self.older = {"": b""}, self.young
             words = pc.ascii_split_whitespace(texts.slice(at, end - at).fill_null(""))
             coded = words.flatten().dictionary_encode()
-            of_word = self._look_up(coded.dictionary.to_pylist())
-            table = np.frombuffer(b"".join(of_word), "<u4")
-            lengths = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
-            places = coded.indices.to_numpy()
-            counts = lengths[places]
-            ends = np.cumsum(counts)
-            shift = (np.cumsum(lengths) - lengths)[places] - (ends - counts)
-            ids = table[np.arange(counts.sum()) + np.repeat(shift, counts)]
+            ids, counts = _take(*self._encode(coded.dictionary), coded.indices.to_numpy())
+            ids, ends = ids.astype("<u4"), np.cumsum(counts)
             bounds = np.r_[0, ends][words.offsets.to_numpy() - words.offsets[0].as_py()].tolist()
             yield from (ids[a:b] for a, b in zip(bounds, bounds[1:]))
             at = end
@@ -102,7 +133,7 @@ class WordIds:
 
 @lru_cache(maxsize=1)
 def word_ids(path: str) -> WordIds:
-    """The cache of this Python worker for the tokenizer file ``path``."""
+    """The encoder of this Python worker for the tokenizer file ``path``."""
     return WordIds(path)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rentlens.llm import sentence_pieces
+from rentlens.llm import pair_merging, sentence_pieces
 
 CHANCE = random.Random(3)
 PARTS = ["the", " ", "  ", "\n", "é", "é", "漢", "0", "in", "er", "_", "▁", "😀", "TheRiver", "\t", "!!"]
@@ -34,7 +34,7 @@ def test_ids_and_texts_are_those_of_the_library(model, monkeypatch, slice_bytes)
 def test_long_words_merge_as_short_ones(model, monkeypatch):
     words = pa.array([w.encode() for w in (" " * 90, " internationalization", "aaaaaaaaaaaaa", "漢字!?", " x")])
     ids, counts = model.encode_words(words)
-    monkeypatch.setattr(sentence_pieces, "LONG_WORD", 1)
+    monkeypatch.setattr(pair_merging, "LONG_WORD", 1)
     for one, other in zip((ids, counts), model.encode_words(words)):
         assert np.array_equal(one, other)
 
