@@ -9,12 +9,21 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
+import pyarrow as pa
 
 LONG_WORD = 400  # symbols from which a word is merged on its own
 NEVER = np.int32(2**31 - 1)
 SLOTS = 1 << 20  # of the pair table
 
 
+def joined_bytes(values: pa.Array) -> bytes:
+    """All of a binary or string array's values in a row."""
+    if not len(values):
+        return b""
+    start, end = (np.frombuffer(values.buffers()[1], "<i4")[values.offset + i] for i in (0, len(values)))
+    return values.buffers()[2][int(start):int(end)].to_pybytes() if end > start else b""
+
+
 class PairMerger:
     """``merged[i]`` is what the symbols ``left[i]`` and ``right[i]`` become.
 

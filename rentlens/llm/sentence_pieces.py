@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rentlens.llm.pair_merging import PairMerger
+from rentlens.llm.pair_merging import PairMerger, joined_bytes
 
 SPACE = "▁"  # stands for a space inside pieces
 SLICE_BYTES = 4 << 20  # of text whose words are encoded together
@@ -36,14 +36,6 @@ def model_file(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _bytes(values: pa.Array) -> bytes:
-    """All of a binary array's values in a row."""
-    if not len(values):
-        return b""
-    start, end = (np.frombuffer(values.buffers()[1], "<i4")[values.offset + i] for i in (0, len(values)))
-    return values.buffers()[2][int(start):int(end)].to_pybytes() if end > start else b""
-
-
 class PieceModel:
     """A model's pieces as arrays: ids below ``size`` are pieces, those above it other characters."""
 
@@ -98,7 +90,7 @@ class PieceModel:
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of distinct normalized ``words`` in a row, and their number per word."""
-        data = _bytes(words)
+        data = joined_bytes(words)
         chars = np.frombuffer(data.decode().encode("utf-32-le"), "<u4")
         starts = np.r_[0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)]
         ends = np.r_[0, np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False))]
@@ -146,7 +138,7 @@ class PieceModel:
         ends = np.r_[0, np.cumsum(pc.binary_length(spelled).to_numpy(zero_copy_only=False), dtype=np.int64)][offsets]
         begins, has_ids = ends[:-1].copy(), offsets[1:] > offsets[:-1]
         begins[has_ids] += self.starts_with_space[flat[offsets[:-1][has_ids]]]
-        data = _bytes(spelled)
+        data = joined_bytes(spelled)
         out = []
         for i, (a, b) in enumerate(zip(begins.tolist(), ends[1:].tolist())):
             try:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rentlens.llm.pair_merging import PairMerger
+from rentlens.llm.pair_merging import PairMerger, joined_bytes
 
 SLICE_BYTES = 4 << 20  # of text whose words are looked up together
 CHARS = 0x250  # characters below this are lower-cased and parted by table
@@ -79,14 +79,14 @@ class WordIds:
 
     def _merge(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of distinct pieces in a row, and their number per piece."""
-        raw, sizes = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8), pc.binary_length(pieces).to_numpy(zero_copy_only=False)
+        raw, sizes = np.frombuffer(joined_bytes(pieces), np.uint8), pc.binary_length(pieces).to_numpy(zero_copy_only=False)
         symbols, last = self.inside[raw], np.cumsum(sizes) - 1
         symbols[last] = self.last[raw[last]]
         return self.merger.merge(symbols, sizes.astype(np.int64))
 
     def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of distinct ``words`` in a row, and their number per word."""
-        data = "".join(words.to_pylist())
+        data = joined_bytes(words).decode()
         chars = np.minimum(np.frombuffer(data.encode("utf-32-le"), "<u4"), CHARS)
         sizes = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         word, kinds = np.repeat(np.arange(len(words)), sizes), self.kinds[chars]
