@@ -140,8 +140,10 @@ def browse(listings: DataFrame, saved: DataFrame, userid: str, city: str | None
     return fav.favorite_flag(rows, saved, userid).select(*LISTING_COLUMNS, "is_favorite")
 
 
-def browse_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return browse(listing_store(spark, base_dir), saved_favorites(spark, base_dir), DEFAULT_USER)
+def browse_listings(spark: SparkSession, base_dir: str, userid: str = DEFAULT_USER, city: str | None = None,
+                    beds: float | None = None, cursor: str | None = None) -> DataFrame:
+    """One browse page of the stored listings; ``cursor`` is ``first``, ``next_<id>`` or ``prev_<id>``."""
+    return browse(listing_store(spark, base_dir), saved_favorites(spark, base_dir), userid, city, beds, cursor)
 
 
 # Plain-SQL statements over toggle_events, saved_favorites and listing_store.
