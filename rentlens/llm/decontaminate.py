@@ -186,8 +186,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, shard
     rows = reduce(DataFrame.union, scans).groupBy("doc_id", "text_hash", "n_words").agg(
         F.count("*").alias("n"), F.array_sort(F.array_distinct(F.flatten(F.collect_list(positions)))).alias("hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    single = F.transform("hit", lambda i: F.struct(i.alias("first"), i.alias("last")))
-    return rows.select("doc_id", "n_words", single.alias("spans"), "items",
+    # Neighbouring positions form one span, as with a single automaton.
+    firsts = F.filter("hit", lambda x, i: F.coalesce(F.get("hit", i - 1) != x - 1, F.lit(True)))
+    lasts = F.filter("hit", lambda x, i: F.coalesce(F.get("hit", i + 1) != x + 1, F.lit(True)))
+    spans = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+    return rows.select("doc_id", "n_words", spans.alias("spans"), "items",
                        F.explode(F.sequence(F.lit(1), (F.col("n") / len(scans)).cast("int"))).alias("copy")).drop("copy")
 
 

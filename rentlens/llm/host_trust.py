@@ -63,11 +63,12 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("n")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
-    """(host, trust, distrust) after ``rounds`` steps from ``seeds`` of the same columns.
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """(host, trust, distrust) spread from ``seeds`` of the same columns.
 
-    What is left after n steps is damping**n of a score.  Every fourth round is
-    written to the session's shared folder.
+    Scores only grow.  Steps go on until none grows by more than ``tolerance`` of itself
+    in four of them, so every host that a seed leads to has a score, however far away.
+    Every fourth step is written to the session's shared folder.
     """
     folder = new_work_dir(links.sparkSession, "host-trust")
     links = materialize(links, f"{folder}/links")
@@ -81,14 +82,18 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
     flows = materialize(flows.groupBy("host", "to").agg(F.sum("t").alias("t"), F.sum("d").alias("d")), f"{folder}/flows")
     start = materialize(seeds.select("host", *((F.col(c) * (1 - damping)).alias(c) for c in ("trust", "distrust"))),
                         f"{folder}/start")
-    state = start
-    for step in range(1, rounds + 1):
-        moved = flows.join(state, "host").select(
-            F.col("to").alias("host"), (F.col("trust") * F.col("t") * damping).alias("trust"),
-            (F.col("distrust") * F.col("d") * damping).alias("distrust"))
-        state = moved.union(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if step % 4 == 0:
-            state = materialize(state, f"{folder}/{step}")
+    state, step, growing = start, 0, True
+    while growing:
+        before = state.select("host", F.col("trust").alias("old_trust"), F.col("distrust").alias("old_distrust"))
+        for _ in range(4):
+            moved = flows.join(state, "host").select(
+                F.col("to").alias("host"), (F.col("trust") * F.col("t") * damping).alias("trust"),
+                (F.col("distrust") * F.col("d") * damping).alias("distrust"))
+            state = moved.union(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        step += 4
+        state = materialize(state, f"{folder}/{step}")
+        grows = [F.col(c) - F.coalesce(f"old_{c}", none) > tolerance * F.col(c) for c in ("trust", "distrust")]
+        growing = not state.join(before, "host", "left").where(grows[0] | grows[1]).isEmpty()
     return state
 
 
