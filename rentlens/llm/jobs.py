@@ -45,9 +45,9 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
                         (hit > 0).alias("contaminated"))
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the places of credentials in its text."""
-    ledger = new_work_dir(spark, "secret-ledger")
+def secret_spans(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Per document, the places of credentials in its text; contents in the folder ``ledger`` are not scanned again."""
+    ledger = ledger or new_work_dir(spark, "secret-ledger")
     secret_ledger.create_ledger(spark, ledger)
     found = secret_ledger.scan(read_table(spark, folder, "documents"), "doc_id", ledger)
     kinds = F.transform("spans", lambda s: s["kind"])
