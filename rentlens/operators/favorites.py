@@ -40,22 +40,35 @@ def _requests(events: DataFrame) -> DataFrame:
     return dedupe_toggles(events).drop("copies")
 
 
-def toggle_rejects(events: DataFrame, listings: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+def locate_requests(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Requests with ``_known``, the posting they name, and its ``city``; both null if it is not stored."""
+    known = listings.select(F.col("postingid").alias("_known"), "city")
+    return requests.join(known, requests["postingid"] == known["_known"], "left")
+
+
+def toggle_rejects(events: DataFrame, listings: DataFrame, requests: DataFrame | None = None,
+                   located: DataFrame | None = None) -> DataFrame:
     """Requests naming no posting (reason ``missing``) or an unknown one (``unknown``).
 
-    ``requests`` may pass the deduplicated requests when already computed.
+    ``requests`` may pass the deduplicated requests when already computed, ``located`` the
+    result of :func:`locate_requests`.
     """
-    reqs = requests if requests is not None else _requests(events)
-    known = listings.select(F.col("postingid").alias("_known"))
-    marked = reqs.join(known, reqs["postingid"] == known["_known"], "left")
+    if located is None:
+        located = locate_requests(requests if requests is not None else _requests(events), listings)
     reason = (F.when(F.col("postingid").isNull(), F.lit("missing"))
               .when(F.col("_known").isNull(), F.lit("unknown")))
-    return (marked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (located.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("seq", "userid", "postingid", "ts", "reason"))
 
 
-def valid_toggles(events: DataFrame, listings: DataFrame, requests: DataFrame | None = None) -> DataFrame:
-    """Requests naming a stored posting, one per seq, with the posting's city."""
+def valid_toggles(events: DataFrame, listings: DataFrame, requests: DataFrame | None = None,
+                  located: DataFrame | None = None) -> DataFrame:
+    """Requests naming a stored posting, one per seq, with the posting's city.
+
+    ``requests`` and ``located`` are those of :func:`toggle_rejects`.
+    """
+    if located is not None:
+        return located.where(F.col("_known").isNotNull()).drop("_known")
     reqs = (requests if requests is not None else _requests(events)).where(F.col("postingid").isNotNull())
     return reqs.join(listings.select("postingid", "city"), "postingid", "inner")
 
@@ -92,33 +105,34 @@ def late_toggles(events: DataFrame, slice_width: int = SEQ_SLICE,
             .select("seq", "userid", "ts", "ingested_at", "ahead_ts"))
 
 
-def advance_runs(candidates: DataFrame, prior_bounds: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def advance_runs(candidates: DataFrame, prior: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Each user's current run of toggles and its boundary.
 
     ``candidates`` are valid toggles ``(seq, userid, postingid, ts, city)``:
-    all of a user's toggles, or those after the user's previous boundary.
-    ``prior_bounds`` holds ``(userid, _boundary)`` from an earlier call.  The
+    all of a user's toggles, or those after the user's previous boundary, which
+    every row then has in the column ``prior`` (null if there is none).  The
     user's last city is the city of their newest toggle; the boundary is the
     newest toggle in any other city (or the prior boundary, when no candidate
     is in another city); the run is the candidates after the boundary.
-    Returns (run rows with ``_k``, bounds ``(userid, _boundary)``); toggles at
-    or before a boundary can never change a set again.
+    Returns (run rows with ``_k``, bounds ``(userid, _last_city, _boundary)``);
+    toggles at or before a boundary can never change a set again.  The run is
+    made from the bounds: a caller that uses both can persist the bounds first.
     """
     keyed = candidates.withColumn("_k", _order_key())
-    per_city = keyed.groupBy("userid", "city").agg(F.max("_k").alias("_city_last"))
+    priors = [F.max(prior).alias("_prior")] if prior else []
+    per_city = keyed.groupBy("userid", "city").agg(F.max("_k").alias("_city_last"), *priors)
     per_user = per_city.groupBy("userid").agg(
         F.max_by("city", "_city_last").alias("_last_city"),
-        F.sort_array(F.collect_list("_city_last"), asc=False).alias("_lasts"))
-    bounds = per_user.select("userid", "_last_city", F.get(F.col("_lasts"), 1).alias("_boundary"))
-    if prior_bounds is not None:
-        prior = prior_bounds.select("userid", F.col("_boundary").alias("_prior"))
-        bounds = (bounds.join(prior, "userid", "left")
-                  .withColumn("_boundary", F.coalesce("_boundary", "_prior")).drop("_prior"))
+        F.sort_array(F.collect_list("_city_last"), asc=False).alias("_lasts"),
+        *[F.max("_prior").alias("_prior") for _ in priors])
+    boundary = F.get(F.col("_lasts"), 1)
+    bounds = per_user.select("userid", "_last_city",
+                             (F.coalesce(boundary, "_prior") if prior else boundary).alias("_boundary"))
     run = (keyed.join(bounds, "userid")
            .where((F.col("city") == F.col("_last_city"))
                   & (F.col("_boundary").isNull() | (F.col("_k") > F.col("_boundary"))))
            .drop("_last_city", "_boundary"))
-    return run, bounds.select("userid", "_boundary")
+    return run, bounds
 
 
 def odd_toggles(run: DataFrame) -> DataFrame:

@@ -52,25 +52,34 @@ class Releases:
         """How many changes a reader has to apply to the newest base."""
         return len(self._find(None)[2])
 
-    def read(self, before: int | None = None) -> dict[str, DataFrame]:
-        """The complete tables of the newest version, optionally of the newest below ``before``."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The complete tables of the newest version, optionally of the newest below ``before``.
+
+        With ``keys``, a table of distinct keys, only the rows of these keys.
+        """
         _, base, changes = self._find(before)
+        # Limited to nothing, an empty table costs no step of the plan.
         whole = {name: self.spark.read.schema(schema).parquet(f"{base}/{name}") if base
-                 else self.initial.get(name, self.spark.createDataFrame([], schema)) for name, schema in self.tables.items()}
+                 else self.initial.get(name, self.spark.createDataFrame([], schema).limit(0)) for name, schema in self.tables.items()}
         if not changes:
-            return whole
+            return whole if keys is None else {name: rows.join(keys, self.key, "left_semi") for name, rows in whole.items()}
 
         def stored(name: str, fields: list[StructField]) -> DataFrame:
             schema = StructType([*fields, StructField("_version", IntegerType())])
             return self.spark.read.schema(schema).parquet(*[f"{folder}/{name}" for folder in changes.values()])
 
         first, schema = next(iter(self.tables.items()))
-        newest = stored(first, [schema[self.key]]).groupBy(self.key).agg(F.max("_version").alias("_version"))
+        newest = stored(first, [schema[self.key]]).groupBy(self.key).agg(F.max("_version").alias("_newest"))
+        # Rows of the base count as version 0, the newest one of a key without a change.
+        current = F.coalesce("_newest", F.lit(0))
+        if keys is not None:
+            wanted = keys.join(newest, self.key, "left").select(self.key, current.alias("_version"))
         found = {}
         for name, schema in self.tables.items():
-            rows = stored(name, schema.fields)
-            kept = whole[name].select(schema.names).join(newest, self.key, "left_anti")
-            found[name] = kept.unionByName(rows.join(newest, [self.key, "_version"], "left_semi").select(schema.names))
+            rows = whole[name].select(*schema.names, F.lit(0).alias("_version")).unionByName(stored(name, schema.fields))
+            rows = (rows.join(newest, self.key, "left").where(F.col("_version") == current) if keys is None
+                    else rows.join(wanted, [self.key, "_version"], "left_semi"))
+            found[name] = rows.select(schema.names)
         return found
 
     def publish_change(self, version: int, rows: dict[str, DataFrame]) -> None:

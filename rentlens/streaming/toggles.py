@@ -22,13 +22,16 @@ an effect.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rentlens.operators.favorites import advance_runs, odd_toggles, toggle_rejects, valid_toggles
+from rentlens.operators.favorites import (
+    advance_runs, locate_requests, odd_toggles, toggle_rejects, valid_toggles)
 from rentlens.schema import FAVORITE_SCHEMA, TOGGLE_SCHEMA
 from rentlens.sources import versioned
 from rentlens.sources.releases import Releases
@@ -118,38 +121,36 @@ class FavoritesUpdate:
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        batch = (events.select(*TOGGLE_SCHEMA.fieldNames()).groupBy("seq")
-                 .agg(*[F.max(c).alias(c) for c in TOGGLE_SCHEMA.fieldNames() if c != "seq"]))
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with ExitStack() as stack:
+            def keep(rows: DataFrame) -> DataFrame:
+                stack.callback(rows.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
+                return rows
+
+            # Rejects, users and toggles all come from this; the listings are read once.
+            batch = (events.select(*TOGGLE_SCHEMA.fieldNames()).groupBy("seq")
+                     .agg(*[F.max(c).alias(c) for c in ("userid", "postingid", "ts")]))
+            located = keep(locate_requests(batch, self.listings))
             logged = versioned.read_all(self.spark, self.rejects_root, REJECT_SCHEMA, before=version)
-            rejects = toggle_rejects(batch, self.listings, requests=batch)
+            rejects = toggle_rejects(batch, self.listings, located=located)
             if logged is not None:
                 rejects = rejects.join(logged.select("seq"), "seq", "left_anti")
             versioned.publish(rejects, self.rejects_root, version)
 
-            state = self.state.read(before=version)
-            live, bounds = state["live"], state["bounds"]
-            fresh = (valid_toggles(batch, self.listings, requests=batch).select(*LIVE_SCHEMA.fieldNames())
-                     .join(live.select("seq"), "seq", "left_anti")
-                     .join(bounds, "userid", "left")
-                     .where(F.col("_boundary").isNull()
-                            | (F.struct(F.col("ts"), F.col("seq")) > F.col("_boundary")))
-                     .select(*LIVE_SCHEMA.fieldNames())
-                     .persist(StorageLevel.MEMORY_AND_DISK))
-            try:
-                touched = fresh.select("userid").distinct()
-                candidates = live.join(touched, "userid", "left_semi").unionByName(fresh)
-                run, new_bounds = advance_runs(candidates, bounds.join(touched, "userid", "left_semi"))
-                run = run.select(*LIVE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-                try:
-                    self.state.publish_change(version, {"bounds": new_bounds, "live": run, "favorites": odd_toggles(run)})
-                finally:
-                    run.unpersist()
-            finally:
-                fresh.unpersist()
-        finally:
-            batch.unpersist()
+            valid = valid_toggles(batch, self.listings, located=located).select(*LIVE_SCHEMA.fieldNames())
+            state = self.state.read(before=version, keys=valid.select("userid").distinct())
+            # Of a request in the run and delivered again, the run's row stays.
+            arrived = F.min("_arrived").over(Window.partitionBy("seq"))
+            toggles = (state["live"].withColumn("_arrived", F.lit(False))
+                       .unionByName(valid.withColumn("_arrived", F.lit(True)))
+                       .withColumn("_first", arrived).where(F.col("_arrived") == F.col("_first")))
+            candidates = keep(toggles.join(state["bounds"], "userid", "left")
+                              .where(F.col("_boundary").isNull()
+                                     | (F.struct(F.col("ts"), F.col("seq")) > F.col("_boundary")))
+                              .select(*LIVE_SCHEMA.fieldNames(), F.col("_boundary").alias("_prior")))
+            run, bounds = advance_runs(candidates, "_prior")
+            bounds = keep(bounds)
+            run = keep(run.select(*LIVE_SCHEMA.fieldNames()))
+            self.state.publish_change(version, {"bounds": bounds, "live": run, "favorites": odd_toggles(run)})
         if self.state.changes() >= COMPACT_EVERY:
             self.state.compact()
 

@@ -41,6 +41,24 @@ def test_changes_replace_the_rows_of_their_keys(spark, tables):
     assert _rows(tables.read()) == ([("a", 9), ("d", 5)], [("c", "old")])
 
 
+def test_reading_some_keys_gives_all_their_rows_and_no_others(spark, tables):
+    some = spark.createDataFrame([("a",), ("c",), ("d",), (None,)], "k string")
+    assert _rows(tables.read(keys=some)) == ([("a", 1), ("a", 2)], [("c", "old")])
+    _change(spark, tables, 1, "abd", [("a", 9), ("a", 9), ("b", 4)], [("d", "new")])
+    _change(spark, tables, 2, "d", [("d", 5)], [])
+    assert _rows(tables.read(keys=some)) == ([("a", 9), ("a", 9), ("d", 5)], [("c", "old")])
+    assert _rows(tables.read(before=2, keys=some)) == ([("a", 9), ("a", 9)], [("c", "old"), ("d", "new")])
+    tables.compact()
+    assert _rows(tables.read(keys=some)) == ([("a", 9), ("a", 9), ("d", 5)], [("c", "old")])
+
+
+def test_rows_without_a_key_stay_in_the_base_and_are_dropped_from_changes(spark, scratch):
+    initial = spark.createDataFrame([(None, 1), ("a", 2)], "k string, x int")
+    tables = Releases(spark, scratch, "k", {"one": initial.schema}, {"one": initial})
+    tables.publish_change(1, {"one": spark.createDataFrame([(None, 3), ("a", 4)], initial.schema)})
+    assert sorted(r.x for r in tables.read()["one"].collect()) == [1, 4]
+
+
 def test_compaction_keeps_every_row_and_retires_what_is_older(spark, tables):
     for version in (1, 2, 3):
         _change(spark, tables, version, "a", [("a", version)], [])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -112,7 +113,6 @@ def test_reject_stream_reports_each_request_once(spark, scratch):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_favorites_update_handles_late_and_repeated_requests(spark, scratch, seed):
-    import datetime as dt
     import random
     from tests.test_favorites import sequential_replay
     rnd = random.Random(seed)
@@ -140,6 +140,46 @@ def test_favorites_update_handles_late_and_repeated_requests(spark, scratch, see
     assert rejected == sorted(s for s, _, p, _ in requests if p == "Z")
 
 
+TOGGLE_COLUMNS = "seq bigint, userid string, postingid string, ts timestamp, ingested_at timestamp"
+
+
+def _toggles(spark, *rows):
+    """Made-up requests (seq, userid, postingid), one second apart."""
+    at = [dt.datetime(2026, 1, 1, 0, 0, seq) for seq, _, _ in rows]
+    return spark.createDataFrame([(*row, t, t) for row, t in zip(rows, at)], TOGGLE_COLUMNS)
+
+
+def test_a_batch_of_toggles_reads_the_listings_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(p, "x") for p in "ABCD"], 2).map(counted)
+    step = toggles.FavoritesUpdate(spark, spark.createDataFrame(rows, "postingid string, city string"), scratch)
+    for batch_id, posting in enumerate("AB"):
+        step(_toggles(spark, (batch_id, "u", posting), (batch_id + 10, "u", "unknown")), batch_id)
+        assert read.value == 4 * (batch_id + 1)
+    assert {r.postingid for r in toggles.current_favorites(spark, scratch).collect()} == {"A", "B"}
+    assert toggles.stream_rejects(spark, scratch).count() == 2
+
+
+def test_favorites_stream_with_repeated_listings_and_missing_values(spark, scratch):
+    listings = spark.createDataFrame([("A", "x"), ("A", "x"), ("B", "x"), ("C", None)], "postingid string, city string")
+    step = toggles.FavoritesUpdate(spark, listings, scratch)
+    step(_toggles(spark, (1, "u", "B"), (2, "u", "A"), (3, "v", "C"), (4, None, "B"), (5, "w", "B"), (6, "w", None)), 0)
+    # A posting listed twice counts twice; one without a city is in no run.
+    expected = {("u", "B"), ("w", "B")}
+    assert {tuple(r) for r in toggles.current_favorites(spark, scratch).collect()} == expected
+    # Copies alone change nothing, whoever sent them.
+    step(_toggles(spark, (1, "u", "B"), (2, "u", "A"), (3, "v", "C"), (4, None, "B"), (6, "w", None)), 1)
+    assert {tuple(r) for r in toggles.current_favorites(spark, scratch).collect()} == expected
+    assert [(r.seq, r.reason) for r in toggles.stream_rejects(spark, scratch).collect()] == [(6, "missing")]
+    step(_toggles(spark, (7, "w", "B"), (8, "v", "B")), 2)
+    assert {tuple(r) for r in toggles.current_favorites(spark, scratch).collect()} == {("u", "B"), ("v", "B")}
+
+
 def test_listing_stream_reads_landed_text_files(spark, scratch):
     base = data_dir("sf0.001")
     table, groups = _line_files(base)
