@@ -66,14 +66,15 @@ class ListingIngest:
         version = batch_id + 1
         if "line_no" not in lines.columns:
             lines = number_lines(lines)
-        current = self.store.read(before=version)
         # The parsed lines feed the rejects and the merge; parse them once.
         classified = N.classify_lines(lines.select(*LINE_SCHEMA.fieldNames())).persist(StorageLevel.MEMORY_AND_DISK)
-        wins = winning_records(current["listings"], current["landed"], N.valid_rows(classified)).persist(StorageLevel.MEMORY_AND_DISK)
+        valid = N.valid_rows(classified)
+        current = self.store.read(before=version, keys=valid.select("postingid").distinct())
+        wins = winning_records(current["listings"], current["landed"], valid).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             versioned.publish(N.reject_rows(classified).select("file_name", "line_no", "reason", "line"), self.rejects_root, version)
             if self.keep_counts:
-                self._publish_counts(current["listings"], wins, version)
+                self._publish_counts(wins, version)
             self.store.publish_change(version, {"listings": wins, "landed": wins})
         finally:
             wins.unpersist()
@@ -81,10 +82,10 @@ class ListingIngest:
         if self.store.changes() >= self.compact_every:
             self.store.compact()
 
-    def _publish_counts(self, listings: DataFrame, wins: DataFrame, version: int) -> None:
+    def _publish_counts(self, wins: DataFrame, version: int) -> None:
         counts = versioned.read_latest(self.spark, self.counts_root, COUNTS_SCHEMA, before=version)
         if counts is None:
-            counts = region_counts(listings.select("region"))
+            counts = region_counts(self.store.read(before=version)["listings"].select("region"))
         new_counts = (counts.select("region", F.col("posts").alias("delta")).unionByName(region_changes(wins))
                       .groupBy("region").agg(F.sum("delta").cast("bigint").alias("posts")).where(F.col("posts") != 0))
         versioned.publish(new_counts, self.counts_root, version)

@@ -12,7 +12,9 @@ import pytest
 
 from rentlens.operators import favorites as fav
 from rentlens.operators import reports
+from rentlens.operators.upsert import winning_records
 from rentlens.plans import load
+from rentlens.schema import LANDED_SCHEMA
 from rentlens.sources.tables import listing_store, posting_lines, region_domain, toggle_events
 from rentlens.streaming import ingest, toggles
 from tests.compare import assert_same_rows
@@ -80,6 +82,26 @@ def test_replayed_batch_publishes_the_same_version(spark, scratch):
     assert ingest.rejected_lines(spark, scratch).count() == load.N.listing_rejects(lines).count()
 
 
+def test_a_batch_of_lines_is_deduplicated_once(spark):
+    base = data_dir("sf0.001")
+    valid = load.N.valid_rows(load.N.classify_lines(posting_lines(spark, base)))
+    store = listing_store(spark, base)
+    landed = spark.createDataFrame([], LANDED_SCHEMA)
+    plan = winning_records(store, landed, valid)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max_by(") == 1
+
+
+def test_listing_stream_keeps_the_repeats_of_a_store(spark, scratch):
+    base = data_dir("sf0.001")
+    store, lines = listing_store(spark, base), posting_lines(spark, base)
+    merged = load.upsert_listings_job(spark, store, lines, f"{scratch}/batch", 1)
+    twice = store.unionByName(store)
+    ingest.ListingIngest(spark, twice, f"{scratch}/out")(lines, 0)
+    # Each posting that the store had twice is there twice, changed or not.
+    expected = merged.unionByName(merged.join(store.select("postingid"), "postingid", "left_semi"))
+    assert_same_rows(ingest.current_store(spark, f"{scratch}/out", twice).collect(), expected.collect(), rel=0, abs_=0)
+
+
 def test_favorites_stream_equals_replay(spark, scratch):
     base = data_dir("odd")
     table, groups = _toggle_files(base, 6)
