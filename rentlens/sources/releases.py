listing_store_compaction: count the rows while they are compacted

Symptom: listing_store_compaction put the newest version of each table together twice, once to write it and once more only to count its rows.
Evidence: the second pass read the whole store and all changes again; a short run on the small input read 502,927 rows in all.
Fix: the version's rows are counted as they pass into the new base, and that count is compared with what the base holds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1306 -> 795 s, shuffle 3.56 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 4.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 337 -> 250 MB; at 6 GB of input CPU 3277 -> 1963 s, shuffle 21.89 -> 12.50 GB, spill 0.00 -> 0.00 GB, read 28.14 -> 23.71 GB, longest task 45 -> 31 s, peak JVM execution memory of a task 403 -> 436 MB; with hot keys, at 1 GB of input CPU 1010 -> 744 s, shuffle 3.65 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 4.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 337 -> 250 MB.

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -102,9 +102,10 @@ class Releases:
         if version and self.changes():
             folder = f"{self.root}/bases/{_name(version)}"
             for name, table in self.read().items():
-                table.write.mode("errorifexists").parquet(f"{folder}/{name}")
+                counted = Observation()  # the version's rows are counted as they are read for the base
+                table.observe(counted, F.count("*").alias("rows")).write.mode("errorifexists").parquet(f"{folder}/{name}")
                 written = self.spark.read.schema(self.tables[name]).parquet(f"{folder}/{name}").count()
-                expected = self.read()[name].count()
+                expected = counted.get["rows"]
                 if written != expected:
                     raise ValueError(f"base {version} has {written} rows of {name}, its version has {expected}")
             if self.latest() != version:

@@ -87,6 +87,32 @@ def test_a_compaction_that_stops_halfway_changes_nothing(spark, tables, monkeypa
     assert _rows(tables.compact()) == ([("a", 7), ("b", 8)], [("c", "old")])
 
 
+def test_a_compaction_reads_the_version_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([("a", 1), ("b", 2), ("b", 2), ("c", 3)], 2).map(counted)
+    initial = spark.createDataFrame(rows, "k string, x int")
+    tables = Releases(spark, scratch, "k", {"one": initial.schema, "none": initial.schema}, {"one": initial})
+    tables.publish_change(1, {"one": spark.createDataFrame([("a", 9)], initial.schema), "none": spark.createDataFrame([], initial.schema)})
+    found = tables.compact()
+    assert sorted(map(tuple, found["one"].collect())) == [("a", 9), ("b", 2), ("b", 2), ("c", 3)]
+    assert found["none"].count() == 0 and read.value == 4
+
+
+def test_a_base_that_lacks_rows_is_not_published(spark, tables, monkeypatch):
+    _change(spark, tables, 1, "a", [("a", 7)], [])
+    before = _rows(tables.read())
+    with monkeypatch.context() as patched:
+        patched.setattr(type(tables.initial["one"]), "count", lambda _: 1)
+        with pytest.raises(ValueError, match="base 1 has 1 rows of keys, its version has 3"):
+            tables.compact()
+    assert _rows(tables.read()) == before and tables.changes() == 1
+
+
 def test_the_listing_stream_goes_on_from_a_compacted_store(spark, scratch):
     store, lines = listing_store(spark, data_dir("odd")), posting_lines(spark, data_dir("odd")).orderBy("file_name", "line_no")
     rows = lines.collect()
